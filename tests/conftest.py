@@ -30,7 +30,8 @@ def spark():
     from tidepool.session import DEFAULT_CONF
     builder = SparkSession.builder.master("local[8]").appName("tidepool-tests") \
         .config("spark.sql.shuffle.partitions", "8") \
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "8g") \
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()

@@ -71,7 +71,29 @@ def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _flat(schema) -> bool:
+    from pyspark.sql.types import ArrayType, MapType, StructType
+    return not any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in schema)
+
+
+def _select_list(schema) -> str:
+    from pyspark.sql.types import DoubleType, FloatType, TimestampType
+    out = []
+    for f in schema:
+        name = f'"{f.name}"'
+        if isinstance(f.dataType, TimestampType):
+            out.append(f"epoch_us({name}) AS {name}")
+        elif isinstance(f.dataType, (DoubleType, FloatType)):
+            out.append(f"round({name}, 6) AS {name}")
+        else:
+            out.append(name)
+    return ", ".join(out)
+
+
 def assert_same(spark_df, sql: str, data_dir: str) -> int:
+    """Rows of ``spark_df`` equal the rows of ``sql`` as multisets."""
+    if _flat(spark_df.schema):
+        return _assert_same_in_duckdb(spark_df, sql, data_dir)
     got = rows_of_spark(spark_df)
     want = rows_of_sql(duck(data_dir), sql, spark_df.columns)
     if got != want:
@@ -81,3 +103,23 @@ def assert_same(spark_df, sql: str, data_dir: str) -> int:
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"unexpected {extra}; missing {missing}")
     return len(got)
+
+
+def _assert_same_in_duckdb(spark_df, sql: str, data_dir: str) -> int:
+    import tempfile
+    out = tempfile.mkdtemp(prefix="tidepool-result-")
+    spark_df.write.mode("overwrite").parquet(out)
+    con = duck(data_dir)
+    cols = _select_list(spark_df.schema)
+    con.execute(f"CREATE VIEW got AS SELECT {cols} FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE VIEW want AS SELECT {cols} FROM ({sql})")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want) "
+                        "LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got) "
+                          "LIMIT 5").fetchall()
+    if extra or missing or n_got != n_want:
+        raise AssertionError(f"{n_got} rows vs {n_want} expected; unexpected {extra}; "
+                             f"missing {missing}")
+    return n_got

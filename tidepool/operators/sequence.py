@@ -48,28 +48,44 @@ def _combine(how: str, local: Column, carry: Column) -> Column:
     return F.least(local, carry)
 
 
-def running_agg(df: DataFrame, value: Column, how: str, partition_by: Sequence[str],
-                order_by: Sequence[Column], bucket: Column, out: str,
-                exclusive: bool = False) -> DataFrame:
-    """Add ``out``: the ``sum``/``max``/``min`` of ``value`` over the rows of the same key up
-    to this one (``exclusive`` leaves the row itself out).
+def running_aggs(df: DataFrame, specs: Sequence[tuple[str, str, Column]],
+                 partition_by: Sequence[str], order_by: Sequence[Column], bucket: Column,
+                 exclusive: bool = False) -> DataFrame:
+    """Add one column per ``(out, how, value)``: the ``sum``/``max``/``min`` of ``value`` over
+    the rows of the same key up to this one (``exclusive`` leaves the row itself out).
 
     ``bucket`` must not decrease along ``order_by`` within a key.
     """
     keys = list(partition_by)
-    agg = _AGGS[how]
-    d = df.withColumn(_BUCKET, bucket).withColumn("_val", value)
+    d = df.withColumn(_BUCKET, bucket)
+    for i, (_, _, value) in enumerate(specs):
+        d = d.withColumn(f"_val{i}", value)
     end = -1 if exclusive else Window.currentRow
     local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by) \
                     .rowsBetween(Window.unboundedPreceding, end)
-    local = d.withColumn("_local", agg("_val").over(local_w))
     carry_w = Window.partitionBy(*keys).orderBy(_BUCKET) \
                     .rowsBetween(Window.unboundedPreceding, -1)
-    carry = d.groupBy(*keys, _BUCKET).agg(agg("_val").alias("_tot")) \
-             .select(*keys, _BUCKET, agg("_tot").over(carry_w).alias("_carry"))
+    local = d
+    for i, (_, how, _) in enumerate(specs):
+        local = local.withColumn(f"_local{i}", _AGGS[how](f"_val{i}").over(local_w))
+    totals = d.groupBy(*keys, _BUCKET).agg(
+        *[_AGGS[how](f"_val{i}").alias(f"_tot{i}") for i, (_, how, _) in enumerate(specs)])
+    carry = totals.select(*keys, _BUCKET, *[
+        _AGGS[how](f"_tot{i}").over(carry_w).alias(f"_carry{i}")
+        for i, (_, how, _) in enumerate(specs)])
     joined = local.join(carry, on=[*keys, _BUCKET], how="inner")
-    return joined.withColumn(out, _combine(how, F.col("_local"), F.col("_carry"))) \
-                 .drop(_BUCKET, "_val", "_local", "_carry")
+    for i, (out, how, _) in enumerate(specs):
+        joined = joined.withColumn(out, _combine(how, F.col(f"_local{i}"), F.col(f"_carry{i}")))
+    drop = [_BUCKET] + [f"_{k}{i}" for i in range(len(specs))
+                        for k in ("val", "local", "carry")]
+    return joined.drop(*drop)
+
+
+def running_agg(df: DataFrame, value: Column, how: str, partition_by: Sequence[str],
+                order_by: Sequence[Column], bucket: Column, out: str,
+                exclusive: bool = False) -> DataFrame:
+    """One running aggregate; see ``running_aggs``."""
+    return running_aggs(df, [(out, how, value)], partition_by, order_by, bucket, exclusive)
 
 
 def neighbor(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
