@@ -322,3 +322,24 @@ WINDOW_COUNTS_WITH_LATENESS_SQL = _LABELS + """
 SELECT sensor_id, window_start, window_end, count(*) AS cnt
 FROM l WHERE label <> 'too_late' GROUP BY ALL
 """
+
+
+def tag_with_task(batch, task):
+    """Row function of ``task_context_udf``: tags each reading with its task's identity."""
+    return batch.assign(stage_id=task["stage_id"], partition_id=task["partition_id"],
+                        attempt=task["attempt"])[
+        ["seq", "sensor_id", "level", "stage_id", "partition_id", "attempt"]]
+
+
+def _open_task(ctx) -> dict:
+    return {"stage_id": ctx.stageId(), "partition_id": ctx.partitionId(),
+            "attempt": ctx.attemptNumber()}
+
+
+def task_context_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading tagged by a user's row function with per-task set-up and tear-down."""
+    from tidepool.operators.udf import map_with_task_setup
+    schema = "seq bigint, sensor_id string, level double, stage_id int, partition_id int, " \
+             "attempt int"
+    return map_with_task_setup(readings(spark, data_dir).select("seq", "sensor_id", "level"),
+                               schema, _open_task, tag_with_task)
