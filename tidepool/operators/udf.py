@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidepool.session import ship_package
+
 
 class MergeableAggregate:
     """A user's aggregate with an accumulator that can be merged.
@@ -45,6 +47,7 @@ def mergeable_aggregate(df: DataFrame, keys: Sequence[str], agg: MergeableAggreg
     accumulator per upstream batch, however many rows it holds.  The result therefore does not
     depend on how rows are split among tasks.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     key_fields = list(zip(keys, key_types))
     acc_schema = _ddl([*key_fields, *agg.acc_fields])
@@ -97,6 +100,8 @@ def map_with_task_setup(df: DataFrame, schema: StructType | str,
     ``setup(task_context)`` runs once per task before its first batch (opening a connection,
     loading a model), ``teardown`` once after its last, even on failure.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         resource = setup(TaskContext.get())

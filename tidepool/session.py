@@ -47,15 +47,51 @@ def shared_dir(spark: SparkSession) -> str:
     Streaming checkpoints, staged inputs and lineage cuts live under it, so they survive the
     loss of any executor.  The setting is read from the session; it must be set.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused sub-folder of the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``addPyFile`` of a zip), once per
+    session.  Operators that run Python on executors call it; on a cluster that already
+    ships the package with ``--py-files`` it only adds a small archive."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidepool_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = new_run_dir(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "tidepool.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    sc._tidepool_shipped = True
+
+
+def pickle_by_value(module_name: str) -> None:
+    """Serialise the functions and classes of one module by value, so Python processes that
+    Spark starts outside the executors (the state processor's driver-side runner) need not
+    import this package."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
