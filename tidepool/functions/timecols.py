@@ -39,8 +39,8 @@ def plus_seconds(ts: Column | str, seconds: float) -> Column:
 
 
 def utc_day(ts: Column | str) -> Column:
-    """The UTC calendar date of ``ts`` (the session time zone is UTC)."""
-    return F.to_date(col_of(ts))
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(to_micros(ts) / F.lit(86_400 * SECOND_US)).cast("int"))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

@@ -33,12 +33,22 @@ def get_session(master: str | None = None, app_name: str = "tidepool",
     return spark
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
+RUNTIME_KEYS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.coalescePartitions.enabled",
-                "spark.sql.adaptive.skewJoin.enabled"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+                "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.streaming.stateStore.providerClass")
+
+
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Apply the SQL settings that can change on a running session (UTC clock, adaptive
+    execution, RocksDB state store), once per session."""
+    sc = spark.sparkContext
+    if getattr(sc, "_tidepool_conf", False):
+        return
+    for key in RUNTIME_KEYS:
+        if spark.conf.get(key, None) != DEFAULT_CONF[key]:
+            spark.conf.set(key, DEFAULT_CONF[key])
+    sc._tidepool_conf = True
 
 
 def shared_dir(spark: SparkSession) -> str:

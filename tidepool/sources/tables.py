@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.schemas import TABLES
+from tidepool.session import apply_runtime_conf
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,13 +13,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table as a batch DataFrame; the schema is fixed, so only named columns are read."""
+    """One raw table as a batch DataFrame; the schema is fixed, so only named columns are read.
+
+    Jobs work in UTC; reading a table pins the session clock to it.
+    """
+    apply_runtime_conf(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of parquet files holding one raw table, read as a stream in file order."""
+    apply_runtime_conf(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -63,7 +63,7 @@ def numbered_clicks_stream(clicks: DataFrame, limit: int = BLOCK_LIMIT) -> DataF
     ship_package(clicks.sparkSession)
     pickle_by_value(__name__)
     keyed = clicks.select("seq", "city", "ad_id", "ts",
-                          F.datediff(F.to_date("ts"), F.lit("1970-01-01")).alias("day_no"))
+                          F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int").alias("day_no"))
     return keyed.groupBy("city", "ad_id").transformWithStateInPandas(
         ClickCounter(limit), CLICK_OUTPUT, "Append", "None")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidepool.session import new_run_dir
+from tidepool.session import apply_runtime_conf, new_run_dir
 
 
 def arrival_bounds(df: DataFrame, chunks: int, seq: str = "seq") -> list[float]:
@@ -44,6 +44,7 @@ class Replay:
     """Folders of one replayed run: ``landing/<source>``, ``checkpoint`` and ``output``."""
 
     def __init__(self, spark: SparkSession, name: str):
+        apply_runtime_conf(spark)
         self.spark = spark
         self.base = new_run_dir(spark, name)
         self.checkpoint = f"{self.base}/checkpoint"
