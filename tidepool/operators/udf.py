@@ -112,3 +112,26 @@ def map_with_task_setup(df: DataFrame, schema: StructType | str,
             if teardown is not None:
                 teardown(resource)
     return df.mapInPandas(run, schema)
+
+
+def window_apply(df: DataFrame, keys: Sequence[str], ts: str, size_s: float,
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """A user's function from all rows of one key and tumbling window (with the columns
+    ``window_start`` and ``window_end``) to zero or more rows (``applyInPandas``).
+
+    The function sees the whole window, so its size must be bounded by the window, as for any
+    per-window function; prefer a built-in or mergeable aggregate when one fits.
+    """
+    from tidepool.operators.windows import with_tumbling_window
+    ship_package(df.sparkSession)
+    keyed = with_tumbling_window(df, ts, size_s)
+    return keyed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+
+
+def vectorized(fn: Callable[..., pd.Series], return_type: str):
+    """A user's scalar function on Arrow batches (``pandas_udf``): series in, series out.
+
+    Use it only where no column expression exists; it leaves whole-stage code generation.
+    """
+    from pyspark.sql.functions import pandas_udf
+    return pandas_udf(fn, return_type)
