@@ -42,10 +42,10 @@ def mergeable_aggregate(df: DataFrame, keys: Sequence[str], agg: MergeableAggreg
     """Run ``agg`` in two stages, like a built-in aggregate.
 
     Stage one folds every Arrow batch of every partition into accumulators per key
-    (``mapInPandas``), so no key's rows travel together.  Stage two shuffles only the
-    accumulators and merges them per key (``applyInPandas``): a key receives at most one
-    accumulator per upstream batch, however many rows it holds.  The result therefore does not
-    depend on how rows are split among tasks.
+    (``mapInPandas``), so no key's rows travel together.  Stage two hash-partitions only the
+    accumulators by key and merges each partition's accumulators in one vectorised call: a
+    key receives at most one accumulator per upstream batch, however many rows it holds.
+    The result therefore does not depend on how rows are split among tasks.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
@@ -58,12 +58,14 @@ def mergeable_aggregate(df: DataFrame, keys: Sequence[str], agg: MergeableAggreg
             if len(batch):
                 yield agg.partial(batch, keys)
 
-    def finish(group: pd.DataFrame) -> pd.DataFrame:
-        merged = agg.merge(group, keys)
-        return agg.result(merged)[[k for k in keys] + [n for n, _ in agg.result_fields]]
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs = [b for b in batches if len(b)]
+        if accs:
+            merged = agg.merge(pd.concat(accs, ignore_index=True), keys)
+            yield agg.result(merged)[[*keys, *[n for n, _ in agg.result_fields]]]
 
     partials = df.mapInPandas(fold, acc_schema)
-    return partials.groupBy(*keys).applyInPandas(finish, out_schema)
+    return partials.repartition(*keys).mapInPandas(finish, out_schema)
 
 
 class MeanAggregate(MergeableAggregate):
