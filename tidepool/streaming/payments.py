@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidepool.plans.orders import CREATE, PAY_TIMEOUT_S, RECEIPT_WINDOW_S
+from tidepool.session import pickle_by_value, ship_package
 from tidepool.streaming.sinks import append_table, per_batch
 
 STATUS_BUCKETS = 64
@@ -91,3 +93,54 @@ def read_status_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("bucket")
 
 
+
+
+class PairQueues(StatefulProcessor):
+    """Two inputs sharing keyed state: pays and receipts of one transaction wait in their
+    own queue (list state); each arrival pairs with the oldest waiting row of the other
+    side, and both leave the state.  Within a micro-batch rows are taken in (ts, seq)
+    order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.queues = {side: handle.getListState(f"waiting_{side}", "seq long, ts_us long")
+                       for side in ("pay", "receipt")}
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.assign(ts_us=(pd.to_datetime(batch["ts"], utc=True).astype("int64")
+                                    // 1000).astype("int64")).sort_values(["ts_us", "seq"])
+        waiting = {side: list(q.get()) for side, q in self.queues.items()}
+        pairs = []
+        for side, seq, ts_us in batch[["side", "seq", "ts_us"]].itertuples(index=False):
+            other = "receipt" if side == "pay" else "pay"
+            if waiting[other]:
+                partner = waiting[other].pop(0)
+                pay, receipt = ((seq, ts_us), partner) if side == "pay" else (partner, (seq, ts_us))
+                pairs.append((key[0], int(pay[0]), int(receipt[0])))
+            else:
+                waiting[side].append((int(seq), int(ts_us)))
+        for side, q in self.queues.items():
+            q.clear()
+            if waiting[side]:
+                q.put(waiting[side])
+        if pairs:
+            yield pd.DataFrame(pairs, columns=["tx_id", "pay_seq", "receipt_seq"])
+
+    def close(self) -> None:
+        pass
+
+
+def match_unbounded_stream(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Pays and receipts of one transaction matched with no time limit, each row once."""
+    ship_package(orders.sparkSession)
+    pickle_by_value(__name__)
+    pays = orders.filter(F.col("tx_id") != "").select(
+        F.lit("pay").alias("side"), "tx_id", "seq", "ts")
+    rcpts = receipts.select(F.lit("receipt").alias("side"), "tx_id", "seq", "ts")
+    return pays.unionByName(rcpts).groupBy("tx_id").transformWithStateInPandas(
+        PairQueues(), "tx_id string, pay_seq long, receipt_seq long", "Append", "None")
+
+
+def start_match_unbounded_stream(orders: DataFrame, receipts: DataFrame, output: str,
+                                 checkpoint: str) -> StreamingQuery:
+    return append_table(match_unbounded_stream(orders, receipts), output, checkpoint)
