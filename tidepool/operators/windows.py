@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.timecols import SECOND_US, floor_micros
 
 # Above this many windows per row, counts go through change points instead of exploding
-# every pane into all its windows.
-EXPLODE_MAX_OVERLAP = 32
+# every pane into all its windows (measured faster from an overlap of 12 on: two rows per
+# pane cross the shuffle instead of one per window).
+EXPLODE_MAX_OVERLAP = 4
 
 
 def with_tumbling_window(df: DataFrame, ts: str | Column, size_s: float,
@@ -32,9 +33,9 @@ def sliding_counts(df: DataFrame, ts: str | Column, size_s: float, slide_s: floa
     of ``slide``, that holds at least one row.
 
     Rows are first counted per slide-sized pane (one shuffle with map-side partial counts), so
-    what follows grows with the number of non-empty panes, not with the rows.  With a small
-    overlap each pane is exploded into its windows and summed.  With a large overlap (720 for
-    one hour by 5 s) each pane becomes two change points (+c where its first window ends, -c
+    what follows grows with the number of non-empty panes, not with the rows.  With a tiny
+    overlap each pane is exploded into its windows and summed.  Otherwise (12 for one hour by
+    5 min, 720 for one hour by 5 s) each pane becomes two change points (+c where its first window ends, -c
     after its last) and a running sum per key gives the count on every stretch of window ends;
     only stretches with a positive count are exploded, so the work is the size of the output.
     The running sum is per key, over at most two change points per pane: bounded by the time
