@@ -44,21 +44,27 @@ def land_once(batch: DataFrame, table: str) -> DataFrame:
     return fresh.join(recent, RECORD_KEY, "left_anti")
 
 
+READING_COLUMNS = [*RECORD_KEY, "sensor_id", "ts", "level", "broker_ts"]
+
+
+def land_batch(batch: DataFrame, batch_id: int, readings_table: str,
+               quarantine_table: str) -> None:
+    """Append a batch's new valid readings to the readings table and its malformed records
+    to the quarantine.  A replayed batch finds its records already landed and adds nothing;
+    its quarantine folder is overwritten with the same rows."""
+    parsed = parse_sensor_messages(batch).persist()
+    try:
+        new = land_once(parsed.filter("valid").select(*READING_COLUMNS), readings_table)
+        new = new.checkpoint(eager=True)
+        new.write.mode("append").partitionBy("topic", "partition").parquet(readings_table)
+        parsed.filter(~F.col("valid")).select(*RECORD_KEY, "value", "broker_ts") \
+            .write.mode("overwrite").parquet(batch_folder(quarantine_table, batch_id))
+    finally:
+        parsed.unpersist()
+
+
 def start_ingest_topic(records: DataFrame, readings_table: str, quarantine_table: str,
                        checkpoint: str) -> StreamingQuery:
-    """Parse every micro-batch, append new valid readings to the readings table and the rest
-    to the quarantine.  Progress is in the checkpoint; a replayed batch finds its records
-    already landed and adds nothing."""
-    cols = [*RECORD_KEY, "sensor_id", "ts", "level", "broker_ts"]
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_messages(batch).persist()
-        try:
-            new = land_once(parsed.filter("valid").select(*cols), readings_table)
-            new = new.checkpoint(eager=True)
-            new.write.mode("append").partitionBy("topic", "partition").parquet(readings_table)
-            parsed.filter(~F.col("valid")).select(*RECORD_KEY, "value", "broker_ts") \
-                .write.mode("overwrite").parquet(batch_folder(quarantine_table, batch_id))
-        finally:
-            parsed.unpersist()
-    return per_batch(records, checkpoint, land)
+    """Land every micro-batch with ``land_batch``; progress is in the checkpoint."""
+    return per_batch(records, checkpoint,
+                     lambda b, i: land_batch(b, i, readings_table, quarantine_table))
