@@ -30,7 +30,3 @@ def sliding_count_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     candidates = F.filter(F.sequence(F.col("pos"), F.col("pos") + F.lit(size - 1)),
                           lambda p: p % F.lit(slide) == 0)
     return numbered.withColumn("p", F.explode(candidates))
-
-
-def complete_sliding_groups(grouped: DataFrame, last_pos: str = "_last_pos") -> DataFrame:
-    return grouped.filter(F.col(last_pos) == F.col("p"))

@@ -35,20 +35,33 @@ def sliding_counts(df: DataFrame, ts: str | Column, size_s: float, slide_s: floa
     Rows are first counted per slide-sized pane (one shuffle with map-side partial counts), so
     what follows grows with the number of non-empty panes, not with the rows.  With a tiny
     overlap each pane is exploded into its windows and summed.  Otherwise (12 for one hour by
-    5 min, 720 for one hour by 5 s) each pane becomes two change points (+c where its first window ends, -c
-    after its last) and a running sum per key gives the count on every stretch of window ends;
-    only stretches with a positive count are exploded, so the work is the size of the output.
-    The running sum is per key, over at most two change points per pane: bounded by the time
-    span, however many rows a key holds.
+    5 min, 720 for one hour by 5 s) each pane becomes two change points (+c where its first
+    window ends, -c after its last) and a running sum per key gives the count on every stretch
+    of window ends; only stretches with a positive count are exploded, so the work is the size
+    of the output.  The running sum is per key, over at most two change points per pane:
+    bounded by the time span, however many rows a key holds.
     """
+    panes = pane_counts(df, ts, slide_s, keys)
+    return windows_from_panes(panes, size_s, slide_s, keys, out, method)
+
+
+def pane_counts(df: DataFrame, ts: str | Column, slide_s: float,
+                keys: Sequence[str]) -> DataFrame:
+    """Rows per key and slide-sized pane: ``(keys..., _pane, _c)``, ``_pane`` the pane start
+    in epoch microseconds."""
+    return df.groupBy(*keys, floor_micros(ts, slide_s).alias("_pane")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+
+
+def windows_from_panes(panes: DataFrame, size_s: float, slide_s: float, keys: Sequence[str],
+                       out: str = "cnt", method: str = "auto") -> DataFrame:
+    """Sliding-window counts from pane counts ``(keys..., _pane, _c)``; see ``sliding_counts``."""
     size_us = int(size_s * SECOND_US)
     slide_us = int(slide_s * SECOND_US)
     if size_us % slide_us:
         raise ValueError("the slide must divide the window size")
     overlap = size_us // slide_us
     keys = list(keys)
-    panes = df.groupBy(*keys, floor_micros(ts, slide_s).alias("_pane")) \
-              .agg(F.count(F.lit(1)).alias("_c"))
     if method == "explode" or (method == "auto" and overlap <= EXPLODE_MAX_OVERLAP):
         ends = panes.select(*keys, "_c", F.explode(F.sequence(
             F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us),
