@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
-from tidepool.streaming.sinks import append_table
+from tidepool.functions.timecols import SECOND_US
+from tidepool.operators.windows import with_tumbling_window
+from tidepool.streaming.sinks import append_table, batch_folder, per_batch
 
 
 def periodic_watermark_windows(readings: DataFrame, size: str = "5 seconds",
@@ -30,3 +33,43 @@ def start_periodic_watermark_windows(readings: DataFrame, output: str, checkpoin
         return append_table(windows, output, checkpoint, available_now=False,
                             processing_time=refresh)
     return append_table(windows, output, checkpoint)
+
+
+def start_late_row_labels_stream(readings: DataFrame, output: str, checkpoint: str,
+                                 size_s: float = 5, delay_s: float = 3,
+                                 lateness_s: float = 3) -> StreamingQuery:
+    """Label every reading on_time, late_accepted or too_late as it arrives; too-late rows
+    go to the side output ``output/too_late``, the rest to ``output/main``.
+
+    A micro-batch is judged against the watermark it starts with: the largest time of all
+    earlier batches minus ``delay_s``, kept in a small table keyed by batch id (so a replayed
+    batch sees the same watermark and rewrites the same folders).
+    """
+    maxima = f"{output}/max_ts"
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            prior = spark.read.parquet(maxima).filter(F.col("batch_id") < batch_id) \
+                .agg(F.max("max_ts")).first()[0]
+        except Exception:  # the first batch
+            prior = None
+        watermark = F.lit(prior).cast(TimestampType()) - F.expr(f"INTERVAL {delay_s} SECONDS")
+        rows = with_tumbling_window(batch, "ts", size_s).withColumn("watermark", watermark)
+        wm, end = F.unix_micros("watermark"), F.unix_micros("window_end")
+        labelled = rows.withColumn("label", F.when(F.col("watermark").isNull() | (wm < end), "on_time")
+                                   .when(wm < end + F.lit(int(lateness_s * SECOND_US)), "late_accepted")
+                                   .otherwise("too_late")).persist()
+        try:
+            cols = ["seq", "sensor_id", "ts", "window_end", "watermark", "label"]
+            labelled.filter(F.col("label") != "too_late").select(*cols).write.mode("overwrite") \
+                .parquet(batch_folder(f"{output}/main", batch_id))
+            labelled.filter(F.col("label") == "too_late").select(*cols).write.mode("overwrite") \
+                .parquet(batch_folder(f"{output}/too_late", batch_id))
+            newest = labelled.agg(F.max("ts")).first()[0]
+            top = max([t for t in (prior, newest) if t is not None], default=None)
+            spark.createDataFrame([(top,)], "max_ts timestamp").write.mode("overwrite") \
+                .parquet(batch_folder(maxima, batch_id))
+        finally:
+            labelled.unpersist()
+    return per_batch(readings, checkpoint, label)
