@@ -77,16 +77,15 @@ def ship_package(spark: SparkSession) -> None:
     session.  Operators that run Python on executors call it; on a cluster that already
     ships the package with ``--py-files`` it only adds a small archive."""
     import os
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_tidepool_shipped", False):
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = new_run_dir(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tidepool.zip")
+    # The archive only has to exist on the driver's machine: Spark serves it to the executors.
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="tidepool-")), "tidepool.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package):
             for name in files:
