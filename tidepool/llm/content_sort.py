@@ -2,8 +2,9 @@
 
 Sampled splitters cut the normalised texts into ranges (``repartitionByRange``), each range is
 sorted externally, and a single pass compares every text with its neighbour in full.  The
-splitters also cover the document id, so a text that fills a third of the corpus spreads over
-several ranges; runs that touch across a range border are joined afterwards.
+splitters hold a text's first bytes and a hash of all of it, so sampling them stays cheap for
+long texts, and the document id, so a text that fills a third of the corpus spreads over several
+ranges; runs that touch across a range border are joined afterwards.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tidepool.llm.tables import cut, partitions
 from tidepool.session import ship_package
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+HEAD_BYTES = 32
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +79,11 @@ def dedupe_exact(docs: DataFrame) -> DataFrame:
     content = F.translate(text, WHITE_SPACE, "").cast("binary")
     ordered = (docs.select("doc_id", F.char_length(text).cast("long").alias("n_points"),
                            content.alias("content"))
-               .repartitionByRange(partitions(spark), "content", "doc_id")
-               .sortWithinPartitions("content", "doc_id"))
+               .withColumns({"head": F.substring("content", 1, HEAD_BYTES),
+                             "hash": F.xxhash64("content")})
+               .repartitionByRange(partitions(spark), "head", "hash", "doc_id")
+               .sortWithinPartitions("head", "hash", "content", "doc_id")
+               .drop("head", "hash"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = cut(ordered.mapInArrow(_runs, f"doc_id {id_type}, n_points long, text_sha256 string, "
                                          "part long, run long"))
