@@ -2,10 +2,10 @@
 
 Two sets with a Jaccard similarity of at least t share most of their smallest hashes, so a
 prefix of each set's sorted hashes decides who can match.  Documents with the same prefix and
-set size form one group, and only groups are joined on prefix hashes.  The prefixes are longer
-than a single shared hash would need: similar sets share at least ``slack`` of theirs, which
-rules out documents that have little more than a common line, and makes the most frequent
-``slack - 1`` hashes of a prefix unnecessary for the join.  Groups that may match are gathered in
+set size form one group, and only groups are joined on prefix hashes.  Prefixes are about twice
+as long as one shared hash would need, so similar sets share nearly half of theirs.  This rules
+out documents that have little more than common lines, and it spares the join the most frequent
+hashes of each prefix: all but one of those that must be shared.  Groups that may match are gathered in
 clusters, expanded to their members, and verified on whole sets in blocks.
 """
 
@@ -33,6 +33,17 @@ def _least_overlap(size: int, threshold: Fraction) -> int:
     return -(-size * threshold.numerator // threshold.denominator)
 
 
+def _slack(size: int, threshold: Fraction) -> int:
+    """How much longer than necessary a prefix is: so many of its hashes must be shared."""
+    return max(16, size - _least_overlap(size, threshold))
+
+
+def _must_share(size: int, threshold: Fraction) -> int:
+    """Prefix hashes that a set has in common with any similar one, down to the smallest."""
+    least = _least_overlap(size, threshold)
+    return min(least, _slack(least, threshold))
+
+
 def linked_roots(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """For each set the position of the smallest one reachable by links among the given sets.
 
@@ -65,33 +76,34 @@ def linked_roots(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
         root = new
 
 
-def _prefixes(docs: DataFrame, n: int, threshold: Fraction, slack: int) -> DataFrame:
+def _prefixes(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Per document: shingle count, digest of the whole set, and its prefix."""
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"]):
                 sets = shingle_sets(batch["text"].slice(a, b - a), n)
-                heads = [s[:len(s) - _least_overlap(len(s), threshold) + slack].view(np.int64)
+                heads = [s[:len(s) - _least_overlap(len(s), threshold) + _slack(len(s), threshold)].view(np.int64)
                          for s in sets]
                 digests = [int(np.bitwise_xor.reduce(s * (s | np.uint64(1)), initial=np.uint64(0))
                                .view(np.int64)) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(a, b - a), batch["text_hash"].slice(a, b - a),
-                     pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()),
+                     pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_must_share(len(s), threshold) for s in sets], pa.int32()),
+                     pa.array(digests, pa.int64()),
                      pa.ListArray.from_arrays(ends, np.concatenate(heads))],
-                    names=["doc_id", "text_hash", "n", "digest", "prefix"])
+                    names=["doc_id", "text_hash", "n", "need", "digest", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash")).mapInArrow(
-        prefix, f"doc_id {id_type}, text_hash long, n long, digest long, prefix array<long>")
+        prefix, f"doc_id {id_type}, text_hash long, n long, need int, digest long, prefix array<long>")
 
 
-def _clusters(groups: DataFrame, threshold: Fraction, slack: int) -> DataFrame:
+def _clusters(groups: DataFrame) -> DataFrame:
     """Gather the groups that may hold similar members: (group, cluster)."""
-    need = F.least(F.lit(slack), F.ceil(F.col("n") * threshold.numerator / F.lit(threshold.denominator)))
-    posts = groups.select("group", need.alias("need"), F.explode("prefix").alias("h"))
+    posts = groups.select("group", "need", F.explode("prefix").alias("h"))
     shared = posts.groupBy("h").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
     rare_first = F.sort_array(F.collect_list(F.struct("uses", "h")))
     kept = (posts.join(shared, "h").groupBy("group", "need").agg(rare_first.alias("hs"))
@@ -104,7 +116,7 @@ def _clusters(groups: DataFrame, threshold: Fraction, slack: int) -> DataFrame:
     return components(links).select(F.col("node").alias("group"), F.col("root").alias("cluster"))
 
 
-def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, slack: int = 16) -> DataFrame:
+def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100.
 
@@ -114,16 +126,16 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, slack: int
     """
     ship_package(docs.sparkSession)
     threshold = Fraction(percent, 100)
-    rows = cut(_prefixes(docs, n, threshold, slack))
+    rows = cut(_prefixes(docs, n, threshold))
     # Equal sets are one member; members with equal prefix and size are one group.
     members = cut(rows.filter("n > 0").groupBy("n", "digest").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("source"),
-        F.first("prefix").alias("prefix"))
+        F.first("need").alias("need"), F.first("prefix").alias("prefix"))
         .withColumn("group", F.xxhash64("n", "prefix")))
-    groups = members.groupBy("group").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+    groups = members.groupBy("group").agg(F.first("need").alias("need"), F.first("prefix").alias("prefix"),
                                           F.count(F.lit(1)).alias("size"))
     groups = cut(groups)
-    clusters = _clusters(groups, threshold, slack)
+    clusters = _clusters(groups)
     placed = (members.select("group", "n", "digest", "source")
               .join(groups.select("group", F.col("size")), "group")
               .join(clusters, "group", "left")
