@@ -93,7 +93,7 @@ def tied_suffixes(data: np.ndarray, ends: np.ndarray, depth: int = MATCH) -> tup
     keys, sorted_to = _words(data, ">u8")[at], 8
     rank, base = np.zeros(len(data), np.int64), np.zeros(len(at), np.int64)
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         at, keys, base = at[order], keys[order], base[order]
         new = np.ones(len(at), bool)
         new[1:] = keys[1:] != keys[:-1]
@@ -117,19 +117,39 @@ def tied_suffixes(data: np.ndarray, ends: np.ndarray, depth: int = MATCH) -> tup
         keys = base * len(data) + rank[at + step]
 
 
+def contents(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of each of the slices that ``data`` is made of."""
+    before = np.cumsum(lengths) - lengths
+    place = np.arange(len(data)) - np.repeat(before, lengths)
+    return _mixed(np.add.reduceat((data + np.uint64(1)) * _WEIGHTS[place], before))
+
+
+def all_strings(counts: np.ndarray) -> np.ndarray:
+    """Bit masks of stretches whose strings are all repeated."""
+    return ((np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)
+
+
 def repeated_strings(data: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each stretch a bit mask of its strings that a document with a smaller id has."""
+    """For each stretch a bit mask of its strings that a document with a smaller id has.
+
+    Equal stretches are sorted once, for the smallest of their documents.
+    """
     lengths = counts + MATCH - 1
+    before = np.cumsum(lengths) - lengths
+    _, one, group = np.unique(contents(data, lengths), return_index=True, return_inverse=True)
+    least = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    data, lengths = gather(data, before[one], lengths[one]), lengths[one]
     ends = np.cumsum(lengths)
     at, groups = tied_suffixes(data, np.repeat(ends, lengths))
-    masks = np.zeros(len(counts), np.uint32)
+    masks = np.zeros(len(one), np.uint32)
     if len(at):
         owner = np.searchsorted(ends, at, "right")
-        least = np.repeat(np.minimum.reduceat(ids[owner], groups), np.diff(np.append(groups, len(at))))
-        hit = least < ids[owner]
+        first = np.repeat(np.minimum.reduceat(least[owner], groups), np.diff(np.append(groups, len(at))))
+        hit = first < least[owner]
         np.bitwise_or.at(masks, owner[hit],
                          np.uint32(1) << (at - (ends - lengths)[owner])[hit].astype(np.uint32))
-    return masks
+    return np.where(ids > least[group], all_strings(counts), masks[group])
 
 
 class _Block:
@@ -172,9 +192,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = total // BLOCK_BYTES + 1
+    blocks = total // BLOCK_BYTES + 1
+    shards = 4 * blocks
     rows = docs.select("doc_id", text.alias("text")) \
-               .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+               .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     named = rows.filter("doc_id is not null")
 
     def landmarks(table: pa.Table) -> pa.Table:
@@ -222,8 +243,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ids, lengths = block.numbers()[row], counts + MATCH - 1
         data = gather(block.data, first, lengths)
         before = np.cumsum(lengths) - lengths
-        place = np.arange(len(data)) - np.repeat(before, lengths)
-        content = marks ^ _mixed(np.add.reduceat((data + np.uint64(1)) * _WEIGHTS[place], before))
+        content = marks ^ contents(data, lengths)
         # Of equal stretches in a block only the smallest document asks; the others have a
         # smaller one beside them.
         order = np.lexsort((ids, content))
@@ -250,7 +270,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
         counts, data = joined("counts", np.uint8), joined("data", np.uint8)
         asked = [i for i, d in enumerate(data) if len(d)]
-        masks = [((np.uint64(1) << c.astype(np.uint64)) - np.uint64(1)).astype(np.uint32) for c in counts]
+        masks = [all_strings(c) for c in counts]
         if asked:
             ids = joined("ids", np.int64)
             judged = repeated_strings(np.concatenate([data[i] for i in asked]),
