@@ -121,7 +121,7 @@ class Mix:
         """Add ``out``, the times each document is taken.  ``cuts`` has one row per
         pattern, ``MAX_PATTERNS`` at most, so it is broadcast."""
         c = F.broadcast(self.cuts.withColumnRenamed("pattern", "_pattern"))
-        more = (priority(self.seed) <= F.col("_cut")) | F.col("doc_id").eqNullSafe(F.col("_extra"))
+        more = (priority(self.seed) <= F.col("_cut")) | F.coalesce(F.col("doc_id") == F.col("_extra"), F.lit(False))
         return (docs.join(c, F.col(pattern).eqNullSafe(F.col("_pattern")), "left")
                 .withColumn(out, F.coalesce(F.col("_all"), F.lit(0))
                             + F.when(more, 1).otherwise(0))
@@ -170,7 +170,7 @@ def select_documents(sized: DataFrame, words: Mapping[str | None, tuple[float, f
         (F.col("_rest") - F.coalesce("_sum", "_before", F.lit(0))).alias("_left"))
     cuts = cut(cuts)
     c = F.broadcast(cuts.withColumnsRenamed({"_pattern": "_p", "_all": "_a"}))
-    open_ = rows.join(c, F.col("_pattern").eqNullSafe(F.col("_p"))).filter("u > _cut and size > 0")
+    open_ = rows.join(c, F.col("_pattern").eqNullSafe(F.col("_p"))).filter("u > _cut and size > 0 and doc_id is not null")
     off = F.abs(F.col("size") - F.col("_left"))
     extra = open_.groupBy("_pattern").agg(F.min(F.struct(off.alias("off"), "doc_id", "_left")).alias("x")) \
                  .select(F.col("_pattern").alias("_p"),

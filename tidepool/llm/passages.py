@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -175,6 +176,14 @@ def _split(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(shard[a]), slice(a, b)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(1).compress(values.tobytes())
+
+
+def _unpacked(blob: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(blob) if blob else b""
+
+
 def _shard_of(marks: np.ndarray, shards: int) -> np.ndarray:
     return ((marks & _LOW) % np.uint64(shards)).astype(np.int64)
 
@@ -259,14 +268,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         parts += [(number, np.flatnonzero(local), False)] if local.any() else []
         return pa.table([
             pa.array([number] * len(parts), pa.int64()), pa.array([s for s, _, _ in parts], pa.int64()),
-            *[pa.array([column[i].astype(kind).tobytes() for _, i, _ in parts], pa.binary())
+            *[pa.array([_packed(column[i].astype(kind)) for _, i, _ in parts], pa.binary())
               for column, kind in ((ids, np.int64), (row, np.uint32), (starts, np.uint32), (counts, np.uint8))],
-            pa.array([gather(data, before[i], lengths[i]).tobytes() if ask else b"" for _, i, ask in parts],
+            pa.array([_packed(gather(data, before[i], lengths[i])) if ask else b"" for _, i, ask in parts],
                      pa.binary())], schema=schema)
 
     def judge(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> list[np.ndarray]:
-            return [np.frombuffer(x.as_py(), kind) for x in table[name]]
+            return [np.frombuffer(_unpacked(x.as_py()), kind) for x in table[name]]
 
         counts, data = joined("counts", np.uint8), joined("data", np.uint8)
         asked = [i for i, d in enumerate(data) if len(d)]
