@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool import schemas
 from tidepool.plans import ads, ingest, logins, orders, sensors, traffic
@@ -183,3 +184,24 @@ def test_results_do_not_depend_on_partitioning(spark, medium_dir):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_a_failed_read_is_not_a_first_batch(spark, tmp_path):
+    from tidepool.sources.tables import read_if_written
+    assert read_if_written(spark, str(tmp_path / "missing")) is None
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"deliberately corrupted for this test")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(broken))
+
+
+def test_smallest_epoch_and_second_60(spark):
+    from tidepool.functions.parsing import log_time
+    from tidepool.streaming.topics import parse_sensor_messages
+    row = ("t", 0, 1, "s,-9223372036854775808,1.0", None)
+    got = parse_sensor_messages(spark.createDataFrame(
+        [row], "topic string, partition int, offset long, value string, ts timestamp")).first()
+    assert got["ts"] is None
+    times = spark.createDataFrame([("04/03/2024:10:00:60",), ("04/03/2024:10:00:59",)], "t string")
+    assert [r[0] is None for r in times.select(log_time(F.col("t"))).collect()] == [True, False]

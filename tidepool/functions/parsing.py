@@ -41,5 +41,5 @@ def log_time(c: Column) -> Column:
     year_text = F.regexp_extract(c, LOG_TIME_PATTERN, 3)
     year = F.when(F.length(year_text) == 2, year_text.cast("int") + 2000) \
         .otherwise(year_text.cast("int"))
-    return F.when(c.rlike(LOG_TIME_PATTERN),
+    return F.when(c.rlike(LOG_TIME_PATTERN) & (part(6) <= 59),
                   F.try_make_timestamp(year, part(2), part(1), part(4), part(5), part(6)))

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows may hold whole texts: smaller batches keep Python workers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -36,19 +38,16 @@ def get_session(master: str | None = None, app_name: str = "tidepool",
 RUNTIME_KEYS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.coalescePartitions.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.streaming.stateStore.providerClass")
+                "spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the SQL settings that can change on a running session (UTC clock, adaptive
-    execution, RocksDB state store), once per session."""
-    sc = spark.sparkContext
-    if getattr(sc, "_tidepool_conf", False):
-        return
+    execution, RocksDB state store)."""
     for key in RUNTIME_KEYS:
         if spark.conf.get(key, None) != DEFAULT_CONF[key]:
             spark.conf.set(key, DEFAULT_CONF[key])
-    sc._tidepool_conf = True
 
 
 def shared_dir(spark: SparkSession) -> str:

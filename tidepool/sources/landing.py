@@ -60,7 +60,7 @@ def parse_folder(df: DataFrame, folder: str) -> DataFrame:
         if kind != "text":
             ok = ok & value.isNotNull()
         if kind == "epoch":
-            value = F.when(F.abs(value) <= _MAX_EPOCH_S, F.timestamp_seconds(value))
+            value = F.when(value.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), F.timestamp_seconds(value))
             name = "ts"
         cols.append(value.alias(name))
     reason = F.when(F.size("_f") != len(spec), "field_count").when(~ok, "bad_value")

@@ -21,12 +21,12 @@ class ClickCounter(StatefulProcessor):
     """Numbers each (city, ad) key's clicks per UTC day in arrival order.
 
     State per key is a map from day to the clicks counted so far.  A day's counter is
-    dropped once a click two days newer arrives, so state is cleared after its day (with a
-    day's grace for late clicks) without timers.  Rows of one key inside a micro-batch are
+    dropped once a click more than ``keep_days`` newer arrives, so clicks up to a week late get
+    their right number, and state is cleared without timers.  Rows of one key inside a micro-batch are
     numbered in ``seq`` order.
     """
 
-    def __init__(self, limit: int = BLOCK_LIMIT, keep_days: int = 1):
+    def __init__(self, limit: int = BLOCK_LIMIT, keep_days: int = 7):
         self.limit = limit
         self.keep_days = keep_days
 

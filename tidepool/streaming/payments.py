@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tidepool.plans.orders import CREATE, PAY_TIMEOUT_S, RECEIPT_WINDOW_S
 from tidepool.session import pickle_by_value, ship_package
+from tidepool.sources.tables import read_if_written
 from tidepool.streaming.sinks import append_table, per_batch
 
 STATUS_BUCKETS = 64
@@ -69,14 +70,12 @@ def merge_by_key(spark: SparkSession, table: str, changes: DataFrame, key: str,
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     changes = changes.withColumn("bucket", bucket)
-    try:
-        current = spark.read.parquet(table)
+    current, merged = read_if_written(spark, table), changes
+    if current is not None:
         touched = changes.select("bucket").distinct()
         kept = current.join(touched, "bucket", "left_semi") \
             .join(changes.select(key), key, "left_anti")
         merged = kept.unionByName(changes)
-    except Exception:  # the table does not exist before the first batch
-        merged = changes
     merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bucket").parquet(table)

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampType
 
 from tidepool.functions.timecols import SECOND_US
 from tidepool.operators.windows import with_tumbling_window
+from tidepool.sources.tables import read_if_written
 from tidepool.streaming.sinks import append_table, batch_folder, per_batch
 
 
@@ -49,11 +50,9 @@ def start_late_row_labels_stream(readings: DataFrame, output: str, checkpoint: s
 
     def label(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            prior = spark.read.parquet(maxima).filter(F.col("batch_id") < batch_id) \
-                .agg(F.max("max_ts")).first()[0]
-        except Exception:  # the first batch
-            prior = None
+        written = read_if_written(spark, maxima)
+        prior = None if written is None else \
+            written.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
         watermark = F.lit(prior).cast(TimestampType()) - F.expr(f"INTERVAL {delay_s} SECONDS")
         rows = with_tumbling_window(batch, "ts", size_s).withColumn("watermark", watermark)
         wm, end = F.unix_micros("watermark"), F.unix_micros("window_end")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.parsing import strict_decimal, strict_long, trim_space
+from tidepool.sources.tables import read_if_written
 from tidepool.streaming.sinks import batch_folder, per_batch
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -22,7 +23,7 @@ def parse_sensor_messages(records: DataFrame) -> DataFrame:
     valid = (F.size(f) == 3) & epoch.isNotNull() & level.isNotNull()
     return records.select(
         *RECORD_KEY, F.get(f, 0).alias("sensor_id"),
-        F.when(F.abs(epoch) <= _MAX_EPOCH_S, F.timestamp_seconds(epoch)).alias("ts"),
+        F.when(epoch.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), F.timestamp_seconds(epoch)).alias("ts"),
         level.alias("level"), F.col("ts").alias("broker_ts"), "value",
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
@@ -34,9 +35,8 @@ def land_once(batch: DataFrame, table: str) -> DataFrame:
     compared."""
     fresh = batch.dropDuplicates(RECORD_KEY)
     spark = batch.sparkSession
-    try:
-        landed = spark.read.parquet(table)
-    except Exception:  # nothing landed yet
+    landed = read_if_written(spark, table)
+    if landed is None:
         return fresh
     lows = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
     recent = landed.join(lows, ["topic", "partition"]).filter(F.col("offset") >= F.col("_low")) \
