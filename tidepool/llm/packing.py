@@ -103,6 +103,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
                     ids, tokens, total = [], [], 0
         if ids:
             yield flush(ids, tokens)
+        ids, tokens = [], []
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(

@@ -15,7 +15,7 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240304))
 _VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _VALUES = np.where(_SPACE, np.uint64(0), _VALUES[_LOWER])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
