@@ -101,12 +101,16 @@ def _prefixes(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         prefix, f"doc_id {id_type}, text_hash long, n long, need int, digest long, prefix array<long>")
 
 
-def _clusters(groups: DataFrame) -> DataFrame:
-    """Gather the groups that may hold similar members: (group, cluster)."""
-    posts = groups.select("group", "need", F.explode("prefix").alias("h"))
+def _clusters(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Gather the groups that may hold similar members: (group, cluster).
+
+    ``prefixes`` has exactly (group, prefix), so that both of its uses here read one shuffle.
+    """
+    posts = prefixes.select("group", F.explode("prefix").alias("h"))
     shared = posts.groupBy("h").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
     rare_first = F.sort_array(F.collect_list(F.struct("uses", "h")))
-    kept = (posts.join(shared, "h").groupBy("group", "need").agg(rare_first.alias("hs"))
+    kept = (posts.join(shared, "h").groupBy("group").agg(rare_first.alias("hs"))
+            .join(groups.select("group", "need"), "group")
             .filter(F.size("hs") >= F.col("need"))
             .select("group", F.explode(F.slice("hs", F.lit(1), (F.size("hs") - F.col("need") + 1).cast("int"))).alias("x"))
             .select("group", F.col("x.h").alias("h")))
@@ -126,16 +130,18 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     """
     ship_package(docs.sparkSession)
     threshold = Fraction(percent, 100)
-    rows = cut(_prefixes(docs, n, threshold))
+    # Prefixes are the bulk of the data: they are computed twice rather than stored and moved
+    # along with every table below.
+    hashed = _prefixes(docs, n, threshold).withColumn("group", F.xxhash64("n", "prefix"))
+    rows = cut(hashed.drop("prefix"))
     # Equal sets are one member; members with equal prefix and size are one group.
     members = cut(rows.filter("n > 0").groupBy("n", "digest").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("source"),
-        F.first("need").alias("need"), F.first("prefix").alias("prefix"))
-        .withColumn("group", F.xxhash64("n", "prefix")))
-    groups = members.groupBy("group").agg(F.first("need").alias("need"), F.first("prefix").alias("prefix"),
-                                          F.count(F.lit(1)).alias("size"))
-    groups = cut(groups)
-    clusters = _clusters(groups)
+        F.first("need").alias("need"), F.first("group").alias("group")))
+    groups = cut(members.groupBy("group").agg(F.first("need").alias("need"),
+                                              F.count(F.lit(1)).alias("size")))
+    prefixes = hashed.filter("n > 0").groupBy("group").agg(F.first("prefix").alias("prefix"))
+    clusters = _clusters(prefixes, groups)
     placed = (members.select("group", "n", "digest", "source")
               .join(groups.select("group", F.col("size")), "group")
               .join(clusters, "group", "left")
