@@ -14,6 +14,11 @@ def test_jdbc_export_is_idempotent(spark, medium_dir):
     assert again.count() == n
 
 
+def test_jdbc_export_keeps_data_folders_apart(spark, small_dir, medium_dir):
+    for folder in (small_dir, medium_dir):
+        assert_same(X.export_login_fails_jdbc(spark, folder), X.EXPORT_LOGIN_FAILS_JDBC_SQL, folder)
+
+
 def test_hash_fields_match_reference(spark, medium_dir):
     assert assert_same(X.hourly_uv_hash_fields(spark, medium_dir),
                        X.HOURLY_UV_HASH_UPSERT_SQL, medium_dir) > 0

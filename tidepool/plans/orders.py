@@ -25,28 +25,33 @@ def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "receipt_log")
 
 
-def payment_status_from(df: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
-    """One status per order from its earliest create and earliest pay (any other type).
-
-    ``paid`` when at most ``timeout_s`` apart either way, ``paid_late`` when further apart,
-    ``unpaid`` with only a create, ``missing_create`` with only a pay.  One aggregation by
-    order, with map-side partial minima.
-    """
+def order_times(df: DataFrame) -> DataFrame:
+    """Per order, its earliest create and earliest pay (any other type)."""
     is_create = F.col("event_type") == CREATE
-    per_order = df.groupBy("order_id").agg(
+    return df.groupBy("order_id").agg(
         F.min(F.when(is_create, F.col("ts"))).alias("create_ts"),
         F.min(F.when(~is_create, F.col("ts"))).alias("pay_ts"))
+
+
+def with_payment_status(times: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
+    """``paid`` when create and pay are at most ``timeout_s`` apart either way, ``paid_late`` when
+    further apart, ``unpaid`` with only a create, ``missing_create`` with only a pay."""
     both = F.col("create_ts").isNotNull() & F.col("pay_ts").isNotNull()
     gap = F.abs(F.unix_micros("pay_ts") - F.unix_micros("create_ts"))
     status = (F.when(both & (gap <= F.lit(timeout_s * 1_000_000)), "paid")
               .when(both, "paid_late")
               .when(F.col("create_ts").isNotNull(), "unpaid")
               .otherwise("missing_create"))
-    return per_order.select(
+    return times.select(
         "order_id", status.alias("status"), "create_ts", "pay_ts",
         F.when(both, (gap / F.lit(1_000_000)).cast("long")).alias("elapsed_s"))
 
 
+def payment_status_from(df: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
+    """One status per order: one aggregation by order, with map-side partial minima."""
+    return with_payment_status(order_times(df), timeout_s)
+
+
 def payment_status_outputs(df: DataFrame) -> dict[str, DataFrame]:
     """Paid orders (on time or late) as the main output; timeouts as the side output."""
     status = payment_status_from(df)
@@ -125,19 +130,16 @@ def numbered_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def reconcile_unbounded_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The n-th pay of a transaction matches its n-th receipt, with no time limit; rows beyond
-    the shorter side are the unmatched side outputs.  The pairing does not depend on how the
+    the shorter side are the unmatched side output.  The pairing does not depend on how the
     two inputs interleave."""
     pays, rcpts = numbered_sides(spark, data_dir)
     both = pays.alias("p").join(rcpts.alias("r"), ["tx_id", "n"], "full")
     matched = both.filter(F.col("p.seq").isNotNull() & F.col("r.seq").isNotNull()).select(
         "tx_id", F.col("p.seq").alias("pay_seq"), F.col("r.seq").alias("receipt_seq"))
-    lone_pays = both.filter(F.col("r.seq").isNull()).select(
-        F.lit("pay").alias("side"), F.col("p.seq").alias("seq"), "tx_id",
-        F.col("p.ts").alias("ts"))
-    lone_receipts = both.filter(F.col("p.seq").isNull()).select(
-        F.lit("receipt").alias("side"), F.col("r.seq").alias("seq"), "tx_id",
-        F.col("r.ts").alias("ts"))
-    return {"main": matched, "unmatched_pays": lone_pays, "unmatched_receipts": lone_receipts}
+    lone = both.filter(F.col("p.seq").isNull() | F.col("r.seq").isNull()).select(
+        F.when(F.col("r.seq").isNull(), "pay").otherwise("receipt").alias("side"),
+        F.coalesce("p.seq", "r.seq").alias("seq"), "tx_id", F.coalesce("p.ts", "r.ts").alias("ts"))
+    return {"main": matched, "unmatched": lone}
 
 
 def reconcile_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +147,7 @@ def reconcile_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = reconcile_unbounded_outputs(spark, data_dir)
-    return out["unmatched_pays"].unionByName(out["unmatched_receipts"])
+    return reconcile_unbounded_outputs(spark, data_dir)["unmatched"]
 
 
 def payment_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:

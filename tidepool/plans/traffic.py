@@ -103,10 +103,11 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly visitor estimate of a 2^29-bit map indexed by the visitor hash.
 
     Each hour's bit set is built as 32,768-bit chunks (``bitmap_construct_agg``), which are
-    merged map-side like any partial aggregate; the estimate is the number of set bits.
+    merged map-side like any partial aggregate; the estimate is the number of set bits.  Each
+    user is hashed once an hour.
     """
-    hashed = with_hour_end(behavior(spark, data_dir)).select(
-        "window_end", visitor_hash("user_id").alias("h"))
+    visitors = with_hour_end(behavior(spark, data_dir)).select("window_end", "user_id").distinct()
+    hashed = visitors.select("window_end", visitor_hash("user_id").alias("h"))
     chunks = hashed.groupBy("window_end", F.bitmap_bucket_number("h").alias("chunk")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("h")).alias("bits"))
     return chunks.groupBy("window_end") \

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tidepool.plans.orders import CREATE, PAY_TIMEOUT_S, RECEIPT_WINDOW_S
+from tidepool.plans.orders import RECEIPT_WINDOW_S, order_times, with_payment_status
 from tidepool.session import pickle_by_value, ship_package
 from tidepool.sources.tables import read_if_written
-from tidepool.streaming.sinks import append_table, per_batch
+from tidepool.streaming.sinks import append_table, batch_folder, per_batch, write_batch
 
-STATUS_BUCKETS = 64
+COMPACT_EVERY = 100
 
 
 def reconcile_interval_stream(orders: DataFrame, receipts: DataFrame,
@@ -40,58 +40,52 @@ def start_reconcile_interval_stream(orders: DataFrame, receipts: DataFrame, outp
     return append_table(reconcile_interval_stream(orders, receipts), output, checkpoint)
 
 
-def order_times_updates(orders: DataFrame) -> DataFrame:
-    """Per order, the earliest create and earliest pay seen so far (update mode)."""
-    is_create = F.col("event_type") == CREATE
-    return orders.groupBy("order_id").agg(
-        F.min(F.when(is_create, F.col("ts"))).alias("create_ts"),
-        F.min(F.when(~is_create, F.col("ts"))).alias("pay_ts"))
+def start_order_status_merge(orders: DataFrame, table: str, checkpoint: str,
+                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep an order-status table up to date; ``read_status_table`` returns its rows."""
+    return per_batch(orders, checkpoint,
+                     lambda batch, i: merge_order_times(batch, i, table, compact_every))
 
 
-def with_status(times: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
-    both = F.col("create_ts").isNotNull() & F.col("pay_ts").isNotNull()
-    gap = F.abs(F.unix_micros("pay_ts") - F.unix_micros("create_ts"))
-    status = (F.when(both & (gap <= F.lit(timeout_s * 1_000_000)), "paid")
-              .when(both, "paid_late")
-              .when(F.col("create_ts").isNotNull(), "unpaid")
-              .otherwise("missing_create"))
-    return times.select("order_id", status.alias("status"), "create_ts", "pay_ts",
-                        F.when(both, (gap / F.lit(1_000_000)).cast("long")).alias("elapsed_s"))
+def merge_order_times(batch: DataFrame, batch_id: int, table: str,
+                      compact_every: int = COMPACT_EVERY) -> None:
+    """Merge one micro-batch of order events into the table.
 
+    The batch's earliest create and pay per order go to a folder of their own; readers take the
+    minimum over all folders, so a replayed batch changes nothing and no earlier row is ever
+    rewritten.  Every ``compact_every`` batches the minima so far are written to a new folder,
+    and readers switch to it once it is complete.  Folders it replaces are left in place.
+    """
+    write_batch(order_times(batch), f"{table}/changes", batch_id)
+    if batch_id % compact_every == compact_every - 1:
+        compact_order_times(batch.sparkSession, table, batch_id)
 
-def merge_by_key(spark: SparkSession, table: str, changes: DataFrame, key: str,
-                 buckets: int = STATUS_BUCKETS) -> None:
-    """Upsert ``changes`` into a parquet table bucketed by ``hash(key)``.
 
-    Only the buckets that hold a changed key are rewritten (dynamic partition overwrite):
-    their kept rows plus the new versions.  The merged rows are checkpointed into the shared
-    folder first, so the overwrite never reads the files it replaces.  Changes carry the
-    full current value of each key, so merging a replayed batch again changes nothing.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    changes = changes.withColumn("bucket", bucket)
-    current, merged = read_if_written(spark, table), changes
-    if current is not None:
-        touched = changes.select("bucket").distinct()
-        kept = current.join(touched, "bucket", "left_semi") \
-            .join(changes.select(key), key, "left_anti")
-        merged = kept.unionByName(changes)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(table)
-
-
-def start_order_status_merge(orders: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep an order-status table up to date, merging each micro-batch's changes."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, table, with_status(batch), "order_id")
-    return per_batch(order_times_updates(orders), checkpoint, merge, output_mode="update")
+def compact_order_times(spark: SparkSession, table: str, batch_id: int) -> None:
+    if _compacted_up_to(spark, table) >= batch_id:
+        return  # readers may be using this very folder
+    write_batch(_merged_times(spark, table), f"{table}/compacted", batch_id)
+    write_batch(spark.range(1), f"{table}/switches", batch_id)
 
 
-def read_status_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+def _compacted_up_to(spark: SparkSession, table: str) -> int:
+    """The last batch whose compacted folder is complete, or -1."""
+    switches = read_if_written(spark, f"{table}/switches")
+    return -1 if switches is None else switches.agg(F.max("batch_id")).first()[0]
 
 
+def _merged_times(spark: SparkSession, table: str) -> DataFrame:
+    done = _compacted_up_to(spark, table)
+    times = spark.read.parquet(f"{table}/changes").filter(F.col("batch_id") > done).drop("batch_id")
+    if done >= 0:
+        times = times.unionByName(spark.read.parquet(batch_folder(f"{table}/compacted", done)))
+    return times.groupBy("order_id").agg(F.min("create_ts").alias("create_ts"),
+                                         F.min("pay_ts").alias("pay_ts"))
+
+
+def read_status_table(spark: SparkSession, table: str) -> DataFrame:
+    """One row per order seen so far, with the columns of the batch job's order status."""
+    return with_payment_status(_merged_times(spark, table))
 
 
 class PairQueues(StatefulProcessor):

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.parsing import strict_decimal, strict_long, trim_space
 from tidepool.sources.tables import read_if_written
-from tidepool.streaming.sinks import batch_folder, per_batch
+from tidepool.streaming.sinks import per_batch, write_batch
 
 RECORD_KEY = ["topic", "partition", "offset"]
 _MAX_EPOCH_S = 9_223_372_036_853
@@ -28,16 +28,18 @@ def parse_sensor_messages(records: DataFrame) -> DataFrame:
         F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
-def land_once(batch: DataFrame, table: str) -> DataFrame:
+def land_once(batch: DataFrame, table: str, batch_id: int | None = None) -> DataFrame:
     """The batch's records not yet in ``table``: a record redelivered within the batch or
     after an earlier batch is dropped by its (topic, partition, offset).  The table is
     partitioned by topic and partition, and only offsets from the batch's lowest one up are
-    compared."""
+    compared.  Rows that the table has from ``batch_id`` itself do not count as landed."""
     fresh = batch.dropDuplicates(RECORD_KEY)
     spark = batch.sparkSession
     landed = read_if_written(spark, table)
     if landed is None:
         return fresh
+    if batch_id is not None:
+        landed = landed.filter(F.col("batch_id") != batch_id)
     lows = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
     recent = landed.join(lows, ["topic", "partition"]).filter(F.col("offset") >= F.col("_low")) \
         .select(*RECORD_KEY)
@@ -57,8 +59,9 @@ def land_batch(batch: DataFrame, batch_id: int, readings_table: str,
         new = land_once(parsed.filter("valid").select(*READING_COLUMNS), readings_table)
         new = new.checkpoint(eager=True)
         new.write.mode("append").partitionBy("topic", "partition").parquet(readings_table)
-        parsed.filter(~F.col("valid")).select(*RECORD_KEY, "value", "broker_ts") \
-            .write.mode("overwrite").parquet(batch_folder(quarantine_table, batch_id))
+        malformed = parsed.filter(~F.col("valid")).select(*RECORD_KEY, "value", "broker_ts")
+        malformed = land_once(malformed, quarantine_table, batch_id).checkpoint(eager=True)
+        write_batch(malformed, quarantine_table, batch_id)
     finally:
         parsed.unpersist()
 
