@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tidepool import schemas
-from tidepool.streaming import payments
+from tidepool.streaming import ads, payments
 from tidepool.streaming.topics import land_batch
 
 T0 = dt.datetime(2024, 3, 4)
@@ -89,3 +89,17 @@ def test_topic_landing_replay_adds_nothing(spark, tmp_path):
     land_batch(batch, 1, readings, quarantine)                       # delivered again later
     assert spark.read.parquet(readings).count() == 2
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_late_clicks_continue_their_day(spark, tmp_path):
+    day, out = 86400, str(tmp_path / "clicks")
+    batches = [[(1, 7, 1, "p", "A", at(0)), (2, 7, 1, "p", None, at(1)), (3, 7, 1, "p", "A", at(2))],
+               [(4, 7, 1, "p", "A", at(9 * day))],
+               [(5, 7, 1, "p", "A", at(3)), (6, 7, 1, "p", None, at(4)), (7, 7, 1, "p", "A", at(5))]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):                                           # every batch is replayed
+            ads.number_batch(spark.createDataFrame(rows, schemas.AD_CLICK_LOG), i, out, limit=3)
+    main = {r["seq"]: r["click_no"] for r in spark.read.parquet(f"{out}/main").collect()}
+    blocked = {r["seq"]: r["click_no"] for r in spark.read.parquet(f"{out}/blocked").collect()}
+    assert main == {1: 1, 2: 1, 3: 2, 4: 1, 6: 2}
+    assert blocked == {5: 3, 7: 4}

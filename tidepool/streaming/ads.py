@@ -1,84 +1,49 @@
-"""Streaming ad-click blacklist: a keyed click counter in checkpointed state."""
+"""Streaming ad-click blacklist: clicks numbered in arrival order, on top of earlier batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.functions.timecols import utc_day
+from tidepool.operators.sequence import position, range_bucket
 from tidepool.plans.ads import BLOCK_LIMIT
-from tidepool.session import pickle_by_value, ship_package
-from tidepool.streaming.sinks import batch_folder, per_batch
-
-CLICK_OUTPUT = "seq long, city string, ad_id long, ts timestamp, click_no long, blocked boolean"
+from tidepool.sources.tables import read_if_written
+from tidepool.streaming.sinks import per_batch, write_batch
 
 
-class ClickCounter(StatefulProcessor):
-    """Numbers each (city, ad) key's clicks per UTC day in arrival order.
+def number_batch(clicks: DataFrame, batch_id: int, output: str, limit: int = BLOCK_LIMIT) -> None:
+    """Number one micro-batch's clicks within (city, ad, UTC day) and write both outputs.
 
-    State per key is a map from day to the clicks counted so far.  A day's counter is
-    dropped once a click more than ``keep_days`` newer arrives, so clicks up to a week late get
-    their right number, and state is cleared without timers.  Rows of one key inside a micro-batch are
-    numbered in ``seq`` order.
+    A click's number is its position by ``seq`` in the batch plus the clicks of earlier batches,
+    which ``output/counts`` holds per batch.  Only counts of the days that the batch touches are
+    looked up, so a late click gets its right number and no counter outlives its day otherwise.
+    Positions are computed in ``seq`` ranges: a busy ad is spread over many tasks.
     """
-
-    def __init__(self, limit: int = BLOCK_LIMIT, keep_days: int = 7):
-        self.limit = limit
-        self.keep_days = keep_days
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getMapState("counts", "day int", "n long")
-        self.newest = handle.getValueState("newest", "day int")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) \
-            -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        days = batch["day_no"].astype("int64")
-        numbers = (batch.groupby(days).cumcount() + 1).astype("int64").to_numpy()
-        for day in days.unique():
-            day = int(day)
-            seen = self.counts.getValue((day,))[0] if self.counts.containsKey((day,)) else 0
-            mask = (days == day).to_numpy()
-            numbers[mask] += seen
-            self.counts.updateValue((day,), (int(numbers[mask].max()),))
-        newest = max(int(days.max()), self.newest.get()[0] if self.newest.exists() else -1)
-        self.newest.update((newest,))
-        for (day,) in list(self.counts.keys()):
-            if day < newest - self.keep_days:
-                self.counts.removeKey((day,))
-        yield pd.DataFrame({
-            "seq": batch["seq"].astype("int64").values, "city": batch["city"].values,
-            "ad_id": batch["ad_id"].astype("int64").values, "ts": batch["ts"].values,
-            "click_no": numbers, "blocked": numbers >= self.limit})
-
-    def close(self) -> None:
-        pass
-
-
-def numbered_clicks_stream(clicks: DataFrame, limit: int = BLOCK_LIMIT) -> DataFrame:
-    ship_package(clicks.sparkSession)
-    pickle_by_value(__name__)
-    keyed = clicks.select("seq", "city", "ad_id", "ts",
-                          F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int").alias("day_no"))
-    return keyed.groupBy("city", "ad_id").transformWithStateInPandas(
-        ClickCounter(limit), CLICK_OUTPUT, "Append", "None")
+    # Structs compare equal where both lack a city, so such clicks have a counter as well.
+    keyed = clicks.select("seq", "city", "ad_id", "ts", utc_day("ts").alias("day")) \
+                  .withColumn("key", F.struct("city", "ad_id", "day"))
+    counts = keyed.groupBy("key", "day").agg(F.count(F.lit(1)).alias("n"))
+    write_batch(counts, f"{output}/counts", batch_id)
+    days = keyed.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    earlier = read_if_written(clicks.sparkSession, f"{output}/counts") \
+        .filter((F.col("batch_id") < batch_id) & F.col("day").between(days["first"], days["last"])) \
+        .groupBy("key").agg(F.sum("n").alias("earlier"))
+    numbered = position(keyed, ["key"], [F.col("seq")], range_bucket(keyed, "seq"), "position") \
+        .join(earlier, "key", "left") \
+        .withColumn("click_no", F.col("position") + F.coalesce("earlier", F.lit(0))) \
+        .select("seq", "city", "ad_id", "ts", "click_no", (F.col("click_no") >= limit).alias("blocked"))
+    numbered = numbered.persist()
+    try:
+        write_batch(numbered.filter(~F.col("blocked")), f"{output}/main", batch_id)
+        write_batch(numbered.filter("blocked"), f"{output}/blocked", batch_id)
+    finally:
+        numbered.unpersist()
 
 
 def start_blacklist_stream(clicks: DataFrame, output: str, checkpoint: str,
                            limit: int = BLOCK_LIMIT) -> StreamingQuery:
     """Passing clicks go to ``output/main``, blocked ones to the side output
     ``output/blocked``, each micro-batch in its own folder (idempotent on replay)."""
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.filter(~F.col("blocked")).write.mode("overwrite") \
-                .parquet(batch_folder(f"{output}/main", batch_id))
-            batch.filter(F.col("blocked")).write.mode("overwrite") \
-                .parquet(batch_folder(f"{output}/blocked", batch_id))
-        finally:
-            batch.unpersist()
-    return per_batch(numbered_clicks_stream(clicks, limit), checkpoint, fan_out)
+    return per_batch(clicks, checkpoint, lambda batch, i: number_batch(batch, i, output, limit))
