@@ -20,9 +20,19 @@ CASES = [
     (S.arrival_time_window_counts, S.ARRIVAL_TIME_WINDOW_COUNTS_SQL),
     (S.late_row_labels, S.LATE_ROW_LABELS_SQL),
     (S.window_counts_with_lateness, S.WINDOW_COUNTS_WITH_LATENESS_SQL),
+    (S.window_updates_with_lateness, S.WINDOW_UPDATES_WITH_LATENESS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, medium_dir, job, sql):
     assert assert_same(job(spark, medium_dir), sql, medium_dir) > 0
+
+
+def test_window_updates_and_too_late_readings_hold_every_row(spark, medium_dir, tmp_path):
+    side = str(tmp_path / "too_late")
+    fired = S.window_updates_with_lateness(spark, medium_dir, too_late=side)
+    last = fired.groupBy("sensor_id", "window_start").agg({"cnt": "max"}).agg({"max(cnt)": "sum"}).first()[0]
+    late = spark.read.parquet(side).count()
+    assert late > 0
+    assert last + late == S.readings(spark, medium_dir).count()

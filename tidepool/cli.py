@@ -9,7 +9,7 @@ from tidepool.session import get_session
 from tidepool.sinks.tables import write_table, write_text
 
 MODULES = ["traffic", "ads", "marketing", "logins", "orders", "sensors", "words", "ingest",
-           "exports"]
+           "shopping", "exports"]
 
 
 def find_job(name: str):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import sliding_counts
+from tidepool.session import new_run_dir
 from tidepool.sources.access_log import access_log_outputs
-from tidepool.sources.landing import parse_landed, quarantine_all
+from tidepool.sources.landing import load_landed, load_log, parse_landed, quarantine_all
 from tidepool.sources.tables import read_table
 
 
@@ -44,6 +45,18 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_all(landing(spark, data_dir))
 
 
+def load_landed_files(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Load all landed files into the event tables under ``tables`` and return the load log.
+
+    Run again, or as more files arrive, it adds only the new lines.  Without ``tables`` they
+    go to a new folder under the shared one.
+    """
+    lines = landing(spark, data_dir)
+    tables = tables or new_run_dir(spark, "landed_tables")
+    load_landed(lines, tables)
+    return load_log(spark, tables)
+
+
 def all_login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login log and the landed login files as one stream of events, duplicates kept."""
     cols = ["user_id", "ip", "event_type", "ts"]
@@ -175,3 +188,11 @@ q AS (
 
 
 LANDING_QUARANTINE_SQL = _quarantine_sql()
+
+LOAD_LANDED_FILES_SQL = f"""
+WITH ok AS ({" UNION ALL ".join(f"SELECT file_name, line_no FROM ({_landing_sql(f, s)})"
+                                for f, s in _landing_schemas().items())}),
+every AS (SELECT DISTINCT file_name, line_no FROM landing_lines)
+SELECT file_name, count(ok.line_no) AS loaded, count(*) - count(ok.line_no) AS rejected
+FROM every LEFT JOIN ok USING (file_name, line_no) GROUP BY file_name
+"""

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timecols import plus_seconds
 from tidepool.operators.count_windows import sliding_count_groups, tumbling_count_groups
-from tidepool.operators.lateness import label_lateness
+from tidepool.operators.lateness import label_lateness, lateness_outputs
 from tidepool.operators.routing import split_outputs, with_tags
-from tidepool.operators.sequence import neighbor, range_bucket, running_aggs, time_bucket
+from tidepool.operators.sequence import (neighbor, position, range_bucket, running_aggs,
+                                        time_bucket)
 from tidepool.operators.udf import MeanAggregate, mergeable_aggregate
 from tidepool.operators.windows import window_collect, with_tumbling_window
 from tidepool.plans.traffic import gap_sessions
+from tidepool.sinks.tables import write_table
 from tidepool.sources.tables import read_table
 
 ALERT_DELAY_S = 5
@@ -189,6 +191,34 @@ def window_counts_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def window_updates_outputs(df: DataFrame) -> dict[str, DataFrame]:
+    """Every firing of each sensor's 5 s windows as the main output, too-late readings as the
+    side output.
+
+    A window fires once for its on-time readings and again for each late reading that it still
+    accepts, with the count so far.  Windows without on-time readings fire for late ones only.
+    """
+    outputs = lateness_outputs(df, size_s=5, delay_s=3, lateness_s=3)
+    window = ["sensor_id", "window_start", "window_end"]
+    on_time = outputs["main"].filter("label = 'on_time'").groupBy(*window).agg(F.count(F.lit(1)).alias("n"))
+    late = position(outputs["main"].filter("label = 'late_accepted'"), window, [F.col("seq")],
+                    range_bucket(df, "seq"), "k")
+    first = on_time.select(*window, F.lit(1).cast("long").alias("firing"),
+                           F.lit(None).cast("long").alias("late_seq"), F.col("n").alias("cnt"))
+    again = late.join(on_time, window, "left").select(
+        *window, (F.col("k") + F.when(F.col("n").isNull(), 0).otherwise(1)).alias("firing"),
+        F.col("seq").alias("late_seq"), (F.coalesce("n", F.lit(0)) + F.col("k")).alias("cnt"))
+    return {"main": first.unionByName(again), "too_late": outputs["too_late"]}
+
+
+def window_updates_with_lateness(spark: SparkSession, data_dir: str, too_late: str | None = None) -> DataFrame:
+    """Counts per sensor and 5 s window, updated by late readings; with ``too_late``, readings
+    that no window accepts are written to that folder."""
+    outputs = window_updates_outputs(readings(spark, data_dir))
+    if too_late:
+        write_table(outputs["too_late"], too_late)
+    return outputs["main"]
+
 
 SENSOR_LEVEL_SUM_SQL = """
 SELECT sensor_id, sum(level) AS level_sum, count(level) AS readings
@@ -343,3 +373,14 @@ def task_context_udf(spark: SparkSession, data_dir: str) -> DataFrame:
              "attempt int"
     return map_with_task_setup(readings(spark, data_dir).select("seq", "sensor_id", "level"),
                                schema, _open_task, tag_with_task)
+
+WINDOW_UPDATES_WITH_LATENESS_SQL = f"""
+WITH l AS ({LATE_ROW_LABELS_SQL}),
+t AS (SELECT sensor_id, window_end, count(*) AS n FROM l WHERE label = 'on_time' GROUP BY ALL),
+f AS (SELECT sensor_id, window_end, 1 AS firing, NULL AS late_seq, n AS cnt FROM t
+      UNION ALL
+      SELECT sensor_id, window_end, k + (n IS NOT NULL)::BIGINT, seq, coalesce(n, 0) + k
+      FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, window_end ORDER BY seq) AS k
+            FROM l WHERE label = 'late_accepted') LEFT JOIN t USING (sensor_id, window_end))
+SELECT sensor_id, window_end - INTERVAL 5 SECOND AS window_start, window_end, firing, late_seq, cnt FROM f
+"""

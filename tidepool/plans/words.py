@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sequence import position, range_bucket
 from tidepool.sources.tables import read_table
-from tidepool.sources.text import words
+from tidepool.sources.text import read_text, words
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts_from(documents(spark, data_dir))
 
 
+def word_count_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every word in a text file or a folder of them."""
+    return word_counts_from(read_text(spark, path), "value")
+
+
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of a word after each of its occurrences, in (doc_id, position) order.
 
