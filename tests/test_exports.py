@@ -1,8 +1,7 @@
 import json
 
 from tidepool.plans import exports as X
-from tidepool.sinks.keyvalue import upsert_hash
-from tidepool.sinks.search import bulk_body, bulk_index
+from tidepool.sinks.search import bulk_body
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -25,7 +24,7 @@ def test_hash_fields_match_reference(spark, medium_dir):
 
 
 def test_sensor_documents_round_trip(spark, medium_dir):
-    assert assert_same(X.index_sensor_documents(spark, medium_dir),
+    assert assert_same(X.document_members(X.sensor_documents(spark, medium_dir)),
                        X.INDEX_SENSOR_DOCUMENTS_SQL, medium_dir) > 0
 
 
@@ -58,7 +57,8 @@ class _FileBackedHash:
 def test_hash_upsert_writes_every_field_once(spark, small_dir, tmp_path):
     fields = X.hourly_uv_hash_fields(spark, small_dir)
     target = str(tmp_path / "hash.log")
-    upsert_hash(fields, "uv", lambda: _FileBackedHash(target), batch_size=7)
+    for _ in range(2):
+        X.export_hourly_uv(spark, small_dir, lambda: _FileBackedHash(target), "uv")
     written = {}
     for line in open(target):
         name, mapping = json.loads(line)
@@ -85,7 +85,7 @@ def test_bulk_index_rerun_overwrites(spark, small_dir, tmp_path):
     docs = X.sensor_documents(spark, small_dir)
     target = str(tmp_path / "bulk.log")
     for _ in range(2):
-        bulk_index(docs, "readings", lambda: _FileBackedBulk(target), batch_size=50)
+        X.index_sensor_documents(spark, small_dir, lambda: _FileBackedBulk(target))
     index = {}
     lines = open(target).read().strip().split("\n")
     for action, source in zip(lines[::2], lines[1::2]):

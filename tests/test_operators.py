@@ -1,14 +1,19 @@
 """Generic operators on small rows made up for the tests."""
 
 import datetime as dt
+import uuid
+from collections import Counter
 
 import pandas as pd
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tidepool.operators.event_time import assign_event_time, processing_time_windows
 from tidepool.operators.routing import select_tag, split_outputs, with_tags
 from tidepool.operators.sequence import neighbor, running_aggs, time_bucket
-from tidepool.operators.udf import MeanAggregate, mergeable_aggregate, vectorized, window_apply
+from tidepool.operators.udf import (MeanAggregate, map_with_task_setup, mergeable_aggregate,
+                                    vectorized, window_apply)
 from tidepool.operators.windows import sliding_counts
 
 T0 = dt.datetime(2024, 3, 4)
@@ -18,11 +23,33 @@ def at(s):
     return T0 + dt.timedelta(seconds=s)
 
 
-def test_sliding_counts_methods_agree(spark):
-    df = spark.createDataFrame([(k % 3, at(k * 7)) for k in range(200)], "k long, ts timestamp")
-    a = sliding_counts(df, "ts", 60, 5, ["k"], method="explode")
-    b = sliding_counts(df, "ts", 60, 5, ["k"], method="changes")
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+def test_sliding_counts_match_brute_force(spark):
+    data = [(k % 3, k * 7) for k in range(200)]
+    df = spark.createDataFrame([(k, at(s)) for k, s in data], "k long, ts timestamp")
+    for size in (60, 10, 5):
+        want = Counter((k, at(s // 5 * 5 + 5 * j)) for k, s in data for j in range(1, size // 5 + 1))
+        got = {(r["k"], r["window_end"]): r["cnt"] for r in sliding_counts(df, "ts", size, 5, ["k"]).collect()}
+        assert got == want
+
+
+def test_task_tear_down_runs_once_a_task_even_on_failure(spark, tmp_path):
+    closed = tmp_path / "closed"
+    closed.mkdir()
+
+    def work(batch, task):
+        if (batch["id"] == 99).any():
+            raise ValueError("made up for the test")
+        return batch
+
+    def run(n):
+        map_with_task_setup(spark.range(0, n, 1, 4), "id long", lambda ctx: f"{n}-{ctx.partitionId()}", work,
+                            lambda task: (closed / f"{task}-{uuid.uuid4().hex}").touch()).collect()
+
+    run(40)
+    assert sorted(f.name[:4] for f in closed.iterdir()) == ["40-0", "40-1", "40-2", "40-3"]
+    with pytest.raises(PythonException):
+        run(100)
+    assert any(f.name.startswith("100-3") for f in closed.iterdir())
 
 
 def test_running_and_neighbors_match_brute_force(spark):

@@ -1,8 +1,6 @@
 """Side outputs: one operator feeding several named outputs.
 
 A DataFrame has one output, so a side output is a route column plus one filter per route.
-Writers persist the routed DataFrame once, partitioned by route, so the operator runs once
-for all of its outputs.
 """
 
 from __future__ import annotations
@@ -11,14 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_route(df: DataFrame, route: Column, name: str = "route") -> DataFrame:
-    return df.withColumn(name, route)
-
-
-def select_route(df: DataFrame, value: str, name: str = "route") -> DataFrame:
-    return df.filter(F.col(name) == value)
-
-
 def split_outputs(df: DataFrame, route: Column, names: tuple[str, ...]) -> dict[str, DataFrame]:
     """One DataFrame per route value; each shares the upstream plan."""
     routed = df.withColumn("_route", route)
@@ -33,8 +23,3 @@ def with_tags(df: DataFrame, rules: list[tuple[str, Column]], name: str = "tags"
 
 def select_tag(df: DataFrame, tag: str, name: str = "tags") -> DataFrame:
     return df.filter(F.array_contains(F.col(name), tag))
-
-
-def write_routed(df: DataFrame, route: str, path: str, mode: str = "overwrite") -> None:
-    """Persist all outputs in one pass, one folder per route value."""
-    df.write.mode(mode).partitionBy(route).parquet(path)

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.timecols import SECOND_US, floor_micros
 
-# Above this many windows per row, counts go through change points instead of exploding
-# every pane into all its windows (measured faster from an overlap of 12 on: two rows per
-# pane cross the shuffle instead of one per window).
-EXPLODE_MAX_OVERLAP = 4
-
 
 def with_tumbling_window(df: DataFrame, ts: str | Column, size_s: float,
                          start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -28,21 +23,19 @@ def with_tumbling_window(df: DataFrame, ts: str | Column, size_s: float,
 
 
 def sliding_counts(df: DataFrame, ts: str | Column, size_s: float, slide_s: float,
-                   keys: Sequence[str], out: str = "cnt", method: str = "auto") -> DataFrame:
+                   keys: Sequence[str], out: str = "cnt") -> DataFrame:
     """Row counts per key in every sliding window ``[start, start + size)``, start a multiple
     of ``slide``, that holds at least one row.
 
     Rows are first counted per slide-sized pane (one shuffle with map-side partial counts), so
-    what follows grows with the number of non-empty panes, not with the rows.  With a tiny
-    overlap each pane is exploded into its windows and summed.  Otherwise (12 for one hour by
-    5 min, 720 for one hour by 5 s) each pane becomes two change points (+c where its first
-    window ends, -c after its last) and a running sum per key gives the count on every stretch
-    of window ends; only stretches with a positive count are exploded, so the work is the size
-    of the output.  The running sum is per key, over at most two change points per pane:
+    what follows grows with the number of non-empty panes, not with the rows.  Each pane becomes
+    two change points (+c where its first window ends, -c after its last) and a running sum per
+    key gives the count on every stretch of window ends; only stretches with a positive count are
+    exploded, so the work is the size of the output.  The running sum is per key, over at most two change points per pane:
     bounded by the time span, however many rows a key holds.
     """
     panes = pane_counts(df, ts, slide_s, keys)
-    return windows_from_panes(panes, size_s, slide_s, keys, out, method)
+    return windows_from_panes(panes, size_s, slide_s, keys, out)
 
 
 def pane_counts(df: DataFrame, ts: str | Column, slide_s: float,
@@ -54,35 +47,28 @@ def pane_counts(df: DataFrame, ts: str | Column, slide_s: float,
 
 
 def windows_from_panes(panes: DataFrame, size_s: float, slide_s: float, keys: Sequence[str],
-                       out: str = "cnt", method: str = "auto") -> DataFrame:
+                       out: str = "cnt") -> DataFrame:
     """Sliding-window counts from pane counts ``(keys..., _pane, _c)``; see ``sliding_counts``."""
     size_us = int(size_s * SECOND_US)
     slide_us = int(slide_s * SECOND_US)
     if size_us % slide_us:
         raise ValueError("the slide must divide the window size")
-    overlap = size_us // slide_us
     keys = list(keys)
-    if method == "explode" or (method == "auto" and overlap <= EXPLODE_MAX_OVERLAP):
-        ends = panes.select(*keys, "_c", F.explode(F.sequence(
-            F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us),
-            F.lit(slide_us))).alias("_end"))
-        counts = ends.groupBy(*keys, "_end").agg(F.sum("_c").alias(out))
-    else:
-        deltas = panes.select(*keys, F.explode(F.array(
-            F.struct((F.col("_pane") + F.lit(slide_us)).alias("t"), F.col("_c").alias("d")),
-            F.struct((F.col("_pane") + F.lit(size_us + slide_us)).alias("t"),
-                     (-F.col("_c")).alias("d")))).alias("_e")) \
-            .select(*keys, F.col("_e.t").alias("_t"), F.col("_e.d").alias("_d"))
-        change = deltas.groupBy(*keys, "_t").agg(F.sum("_d").alias("_d"))
-        w = Window.partitionBy(*keys).orderBy("_t")
-        stretches = change.select(
-            *keys, "_t",
-            F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
-            F.lead("_t").over(w).alias("_t_next"))
-        counts = stretches.filter(F.col("_v") > 0).select(
-            *keys, F.col("_v").alias(out),
-            F.explode(F.sequence(F.col("_t"), F.col("_t_next") - F.lit(slide_us),
-                                 F.lit(slide_us))).alias("_end"))
+    deltas = panes.select(*keys, F.explode(F.array(
+        F.struct((F.col("_pane") + F.lit(slide_us)).alias("t"), F.col("_c").alias("d")),
+        F.struct((F.col("_pane") + F.lit(size_us + slide_us)).alias("t"),
+                 (-F.col("_c")).alias("d")))).alias("_e")) \
+        .select(*keys, F.col("_e.t").alias("_t"), F.col("_e.d").alias("_d"))
+    change = deltas.groupBy(*keys, "_t").agg(F.sum("_d").alias("_d"))
+    w = Window.partitionBy(*keys).orderBy("_t")
+    stretches = change.select(
+        *keys, "_t",
+        F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
+        F.lead("_t").over(w).alias("_t_next"))
+    counts = stretches.filter(F.col("_v") > 0).select(
+        *keys, F.col("_v").alias(out),
+        F.explode(F.sequence(F.col("_t"), F.col("_t_next") - F.lit(slide_us),
+                             F.lit(slide_us))).alias("_end"))
     return counts.select(
         *keys,
         F.timestamp_micros(F.col("_end") - F.lit(size_us)).alias("window_start"),

@@ -366,13 +366,18 @@ def _open_task(ctx) -> dict:
             "attempt": ctx.attemptNumber()}
 
 
+def _close_task(task: dict) -> None:
+    task.clear()
+
+
 def task_context_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading tagged by a user's row function with per-task set-up and tear-down."""
     from tidepool.operators.udf import map_with_task_setup
     schema = "seq bigint, sensor_id string, level double, stage_id int, partition_id int, " \
              "attempt int"
     return map_with_task_setup(readings(spark, data_dir).select("seq", "sensor_id", "level"),
-                               schema, _open_task, tag_with_task)
+                               schema, _open_task, tag_with_task, _close_task)
+
 
 WINDOW_UPDATES_WITH_LATENESS_SQL = f"""
 WITH l AS ({LATE_ROW_LABELS_SQL}),

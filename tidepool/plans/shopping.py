@@ -11,7 +11,7 @@ from tidepool.functions.timecols import SECOND_US, floor_micros, utc_day
 from tidepool.operators.sequence import running_agg, time_bucket
 from tidepool.plans.ads import BLOCK_LIMIT, CITY_AD, clicks
 from tidepool.plans.logins import consecutive_fails, logins
-from tidepool.plans.orders import (CREATE, PAY_TIMEOUT_S, RECEIPT_WINDOW_S, order_events, payments,
+from tidepool.plans.orders import (RECEIPT_WINDOW_S, order_events, payment_status_from, payments,
                                    receipts)
 from tidepool.plans.traffic import PAGE_VIEW, behavior
 from tidepool.session import new_run_dir
@@ -80,16 +80,11 @@ FIGURES = ("page_views", "visitors", "ad_clicks", "blocked_clicks", "login_alert
 
 def daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per UTC day on which any of the logs has a row; figures without rows are 0."""
-    order_rows, receipt_rows, login_rows = order_events(spark, data_dir), receipts(spark, data_dir), logins(spark, data_dir)
+    order_rows, receipt_rows = order_events(spark, data_dir), receipts(spark, data_dir)
+    login_rows = logins(spark, data_dir)
     per_ad = clicks(spark, data_dir).groupBy(utc_day("ts").alias("day"), *CITY_AD).agg(F.count(F.lit(1)).alias("n"))
 
-    def first_ts(condition: F.Column) -> F.Column:
-        return F.min(F.when(condition, F.unix_micros("ts")))
-
-    created = order_rows.groupBy("order_id").agg(
-        first_ts(F.col("event_type") == CREATE).alias("created"),
-        first_ts(F.col("event_type") != CREATE).alias("settled")).filter("created is not null")
-    in_time = F.abs(F.col("settled") - F.col("created")) <= PAY_TIMEOUT_S * SECOND_US
+    created = payment_status_from(order_rows).filter("create_ts is not null")
     one = F.count(F.lit(1))
     parts = [
         behavior(spark, data_dir).groupBy(utc_day("ts").alias("day")).agg(
@@ -98,8 +93,8 @@ def daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
         per_ad.groupBy("day").agg(F.sum("n").alias("ad_clicks"),
                                   F.sum(F.greatest(F.col("n") - (BLOCK_LIMIT - 1), F.lit(0))).alias("blocked_clicks")),
         consecutive_fails(login_rows).groupBy(utc_day("second_ts").alias("day")).agg(one.alias("login_alerts")),
-        created.groupBy(utc_day(F.timestamp_micros("created")).alias("day")).agg(
-            one.alias("orders"), F.count_if(in_time).alias("orders_paid")),
+        created.groupBy(utc_day("create_ts").alias("day")).agg(
+            one.alias("orders"), F.count_if(F.col("status") == "paid").alias("orders_paid")),
         unconfirmed_payments(order_rows, receipt_rows).groupBy(utc_day("ts").alias("day")).agg(
             one.alias("unconfirmed_payments")),
         *[rows.select(utc_day("ts").alias("day")).distinct() for rows in (login_rows, order_rows, receipt_rows)],

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from tidepool.functions.timecols import SECOND_US
+from tidepool.operators.event_time import with_policy
 from tidepool.operators.windows import with_tumbling_window
-from tidepool.sources.tables import read_if_written
+from tidepool.streaming.progress import note_progress, watermark_before
 from tidepool.streaming.sinks import append_table, batch_folder, per_batch
 
 
-def periodic_watermark_windows(readings: DataFrame, size: str = "5 seconds",
-                               delay: str = "3 seconds") -> DataFrame:
-    """Readings per sensor and tumbling window; a window is emitted once the watermark (the
-    largest time seen minus ``delay``) passes its end.  Spark refreshes the watermark between
+def periodic_watermark_windows(readings: DataFrame, size: str = "5 seconds", policy: str = "bounded",
+                               delay_s: float = 3) -> DataFrame:
+    """Readings per sensor and tumbling window; a window is emitted once the watermark (by default
+    the largest time seen minus ``delay_s``, see ``with_policy``) passes its end.  Spark refreshes the watermark between
     micro-batches, so the trigger interval is the refresh period."""
-    return readings.withWatermark("ts", delay) \
+    return with_policy(readings, "ts", policy, delay_s) \
         .groupBy("sensor_id", F.window("ts", size)) \
         .agg(F.count(F.lit(1)).alias("readings"), F.sum("level").alias("level_sum")) \
         .select("sensor_id", F.col("window.start").alias("window_start"),
@@ -46,15 +46,12 @@ def start_late_row_labels_stream(readings: DataFrame, output: str, checkpoint: s
     earlier batches minus ``delay_s``, kept in a small table keyed by batch id (so a replayed
     batch sees the same watermark and rewrites the same folders).
     """
-    maxima = f"{output}/max_ts"
+    progress = f"{output}/progress"
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        written = read_if_written(spark, maxima)
-        prior = None if written is None else \
-            written.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        watermark = F.lit(prior).cast(TimestampType()) - F.expr(f"INTERVAL {delay_s} SECONDS")
-        rows = with_tumbling_window(batch, "ts", size_s).withColumn("watermark", watermark)
+        before = watermark_before(batch.sparkSession, progress, batch_id, delay_s)
+        rows = with_tumbling_window(batch, "ts", size_s) \
+            .withColumn("watermark", F.timestamp_micros(F.lit(before).cast("long")))
         wm, end = F.unix_micros("watermark"), F.unix_micros("window_end")
         labelled = rows.withColumn("label", F.when(F.col("watermark").isNull() | (wm < end), "on_time")
                                    .when(wm < end + F.lit(int(lateness_s * SECOND_US)), "late_accepted")
@@ -65,10 +62,7 @@ def start_late_row_labels_stream(readings: DataFrame, output: str, checkpoint: s
                 .parquet(batch_folder(f"{output}/main", batch_id))
             labelled.filter(F.col("label") == "too_late").select(*cols).write.mode("overwrite") \
                 .parquet(batch_folder(f"{output}/too_late", batch_id))
-            newest = labelled.agg(F.max("ts")).first()[0]
-            top = max([t for t in (prior, newest) if t is not None], default=None)
-            spark.createDataFrame([(top,)], "max_ts timestamp").write.mode("overwrite") \
-                .parquet(batch_folder(maxima, batch_id))
+            note_progress(labelled, progress, batch_id)
         finally:
             labelled.unpersist()
     return per_batch(readings, checkpoint, label)
