@@ -1,10 +1,9 @@
-"""Line deduplication by aligning overlapping documents pairwise.
+"""Line deduplication by runs of lines that an earlier document has.
 
-Rare lines that two documents share mark them as overlapping.  Each later document is paired
-with the first document that holds the line, so a line in n documents gives n - 1 pairs.  A
-patience diff aligns the two, and the common blocks are deleted from the later one.  A line in
-more than ``rare_docs`` documents needs no alignment to be known as repeated: it is deleted
-everywhere but in its first document.  Lines travel as hashes; texts move once, to be rewritten.
+A run is the shortest stretch of consecutive lines with enough words, once from every line on and
+once up to every line.  Every block that two documents share is made up of such runs, so joining
+them by hash finds all of it: blocks of short lines, moved blocks and repeated ones, whatever the
+number of documents that hold them.  Lines travel as hashes; texts move once, to be rewritten.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 from tidepool.llm.tables import cut
 from tidepool.session import ship_package
 
+# Scripts without spaces: two characters of Chinese or Japanese, or four of the others, are a word.
+_DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_LOOSE = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+WORD = rf"[{_DENSE}]{{1,2}}|[{_LOOSE}]{{1,4}}|[^\s\x{{85}}\x{{A0}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}{_DENSE}{_LOOSE}]+"
+_BASE = 0x9E3779B97F4A7C15
+
 
 def _longest_rising(values: list[int]) -> list[int]:
     """Positions of a longest strictly rising subsequence."""
@@ -65,64 +71,70 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
     return sorted(matches)
 
 
-def repeated_positions(earlier: Sequence[int], later: Sequence[int], words: Sequence[int],
-                       min_words: int) -> list[int]:
-    """Positions of the later document's lines in aligned blocks of ``min_words`` or more."""
-    found, block, last = [], [], (-2, -2)
-    for i, j in [*patience_matches(earlier, later), (-2, -2)]:
-        if (i, j) != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                found += block
-            block = []
-        block.append(j)
-        last = (i, j)
-    return found
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
 
+def line_runs(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray,
+              min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end (exclusive) and hash of all shortest runs with ``min_words`` words.
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, rare_docs: int = 1000) -> DataFrame:
+    ``ends`` bounds the documents, from 0 on.  Runs start at lines with words and stay within
+    one document.
+    """
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    at = np.arange(len(words))
+    doc = np.searchsorted(ends, at, "right")
+    to = np.searchsorted(before, before[:-1] + min_words)
+    ahead = (words > 0) & (to <= ends[np.minimum(doc, len(ends) - 1)])
+    since = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    back = since >= ends[doc - 1]
+    runs = np.unique(np.concatenate([np.stack([at[ahead], to[ahead]], 1),
+                                     np.stack([since[back], at[back] + 1], 1)]), axis=0)
+    start, end = runs[:, 0], runs[:, 1]
+    sums = np.concatenate([np.zeros(1, np.uint64),
+                           np.cumsum(hashes.view(np.uint64) * _powers(_BASE, len(at)), dtype=np.uint64)])
+    return start, end, ((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(at) + 1)[start]).view(np.int64)
+
+
+def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """The lines to delete: (doc, removed), with ``doc`` a struct of doc_id and text hash and
-    ``removed`` the line positions from 0.  Documents without any are absent."""
+    ``removed`` ranges of line positions from 0, ends exclusive.  Documents without any are absent."""
     ship_package(docs.sparkSession)
-    lines = F.split("text", "\n", -1)
     rows = cut(docs.filter("text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"),
-        F.transform(lines, lambda x: F.struct(
-            F.xxhash64(x).alias("h"),
-            (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("w"))).alias("lines"))
-        .distinct())
-    each = rows.select("doc", F.posexplode("lines").alias("at", "line")) \
-               .select("doc", "at", "line.*").filter(F.col("w") >= min_words)
-    once = rows.select("doc", F.explode(F.array_distinct("lines")).alias("line")) \
-               .select("doc", "line.*").filter(F.col("w") >= min_words)
-    shared = cut(once.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"))
-                 .filter("n > 1"))
-    common = (each.join(shared.filter(F.col("n") > rare_docs), "h")
-              .filter("doc <> first").select("doc", "at"))
-    pairs = (once.join(shared.filter(F.col("n") <= rare_docs), "h")
-             .filter("doc <> first").select("doc", "first").distinct())
-    both = (pairs.join(rows.select("doc", F.col("lines").alias("later")), "doc")
-            .join(rows.select(F.col("doc").alias("first"), F.col("lines.h").alias("earlier")), "first")
-            .select(F.col("doc.doc_id").alias("doc_id"), F.col("doc.hash").alias("hash"), "earlier",
-                    F.col("later.h").alias("later"), F.col("later.w").alias("words")))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [repeated_positions(a.as_py(), b.as_py(), w.as_py(), min_words) for a, b, w in
-                     zip(batch["earlier"], batch["later"], batch["words"], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["hash"], pa.array(found, pa.list_(pa.int32()))],
-                names=["doc_id", "hash", "found"])
+        F.transform(F.split("text", "\n", -1), lambda x: F.struct(
+            F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("w"))).alias("lines")))
 
-    aligned = both.mapInArrow(align, f"doc_id {id_type}, hash long, found array<int>") \
-                  .select(F.struct("doc_id", "hash").alias("doc"), F.explode("found").alias("at"))
-    return aligned.union(common).groupBy("doc").agg(F.collect_set("at").alias("removed"))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch["lines"].flatten()
+            ends = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
+            start, end, run = line_runs(lines.field("h").to_numpy(), lines.field("w").to_numpy(), ends, min_words)
+            doc = np.searchsorted(ends, start, "right") - 1
+            for i in range(0, len(run), 1 << 16):
+                some = slice(i, i + (1 << 16))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc"].take(pa.array(doc[some])), pa.array(run[some]),
+                     pa.array((start - ends[doc])[some].astype(np.int32)),
+                     pa.array((end - ends[doc])[some].astype(np.int32))],
+                    names=["doc", "run", "start", "end"])
+
+    runs = rows.mapInArrow(find, f"doc {rows.schema['doc'].dataType.simpleString()}, run long, start int, end int")
+    shared = cut(runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                 .filter("first <> last").select("run", "first"))
+    return (runs.join(shared, "run").filter("doc <> first")
+            .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
 
 
 def dedupe_lines(docs: DataFrame, min_words: int = 5, drop_emptied: bool = True) -> DataFrame:
     """Delete from every document the blocks of lines that an earlier one (by doc_id) has.
 
-    A block counts from ``min_words`` words on.  Returns the columns of ``docs`` with ``text``
+    A block starts at a line with words and counts from ``min_words`` words on, over all its lines
+    together; every occurrence goes, in whatever order.  Returns the columns of ``docs`` with ``text``
     (and ``n_chars``, if present) changed.  Documents of which nothing but white space is left
     go, unless ``drop_emptied`` is false; null and empty texts pass unchanged, repeated rows of one
     document stay alike, and an empty table gives an empty result.
@@ -132,9 +144,11 @@ def dedupe_lines(docs: DataFrame, min_words: int = 5, drop_emptied: bool = True)
         out = []
         for text, gone in zip(texts, removed, strict=True):
             if text.is_valid:
-                gone = set(gone.as_py())
-                text = "\n".join(line for i, line in enumerate(text.as_py().split("\n"))
-                                 if i not in gone)
+                lines = text.as_py().split("\n")
+                steps = np.zeros(len(lines) + 1, np.int64)
+                np.add.at(steps, gone.values.field("start").to_numpy(), 1)
+                np.add.at(steps, gone.values.field("end").to_numpy(), -1)
+                text = "\n".join(line for line, n in zip(lines, np.cumsum(steps), strict=False) if not n)
             else:
                 text = None
             out.append(text)
