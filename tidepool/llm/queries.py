@@ -13,9 +13,11 @@ from tidepool.llm.mixing import mixed_sizes
 from tidepool.llm.notices import license_labels
 from tidepool.llm.packing import packed_pieces
 from tidepool.llm.passages import repeats_summary
-from tidepool.llm.tables import read_corpus
+from tidepool.llm.tables import cut, read_corpus
+from tidepool.llm.token_files import read_token_files, with_starts, write_token_files
 from tidepool.llm.vectors import dedupe_vectors
 from tidepool.llm.weighted_tree import place_documents
+from tidepool.session import new_run_dir
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,11 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly equal wording."""
     return similar_documents(read_corpus(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as files of token ids, and report what the files hold."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(read_corpus(spark, data_dir, "documents"), path)
+    found = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_starts(cut(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
