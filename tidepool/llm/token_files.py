@@ -23,6 +23,7 @@ import os
 import re
 import struct
 from collections.abc import Collection, Iterator
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -66,13 +67,14 @@ class Header(NamedTuple):
 class TextEncoder:
     """Token ids of whole texts from a vocabulary file of the ``tokenizers`` library.
 
-    A byte-level vocabulary never joins a space to what stands before it, so texts are cut
-    before single spaces that follow a word or a mark, and each distinct stretch is encoded
-    once.  The stretches remembered are bounded; forgetting them changes no result.
+    A byte-level vocabulary joins a space to what stands before it only if that is white space
+    too.  So texts are cut before other spaces, and each distinct stretch is encoded once.  The
+    stretches remembered are bounded; forgetting them changes no result.
     """
 
+    WIDE_SPACE = re.compile("[\\s\u180e] ")  # U+180E counts as white space in some libraries
     STRETCH = re.compile(r"(?<=[\w.,;:!?)]) ")
-    REMEMBERED = 1 << 19
+    REMEMBERED = 1 << 20
     _built: dict[int, TextEncoder] = {}
 
     def __init__(self, vocabulary: bytes):
@@ -89,13 +91,19 @@ class TextEncoder:
             cls._built[key] = cls(vocabulary)
         return cls._built[key]
 
+    def _stretches(self, text: str) -> list[str]:
+        if "\0" in text:
+            return [text]
+        if self.WIDE_SPACE.search(text):
+            return self.STRETCH.sub("\0 ", text).split("\0")
+        return text.replace(" ", "\0 ").split("\0")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._known) > self.REMEMBERED:
             self._known.clear()
-        parts = [[text] if "\0" in text else self.STRETCH.sub("\0 ", text).split("\0")
-                 for text in texts]
-        new = list({part for text in parts for part in text} - self._known.keys())
+        parts = [self._stretches(text) for text in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self._known))
         for part, found in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False), strict=True):
             self._known[part] = np.array(found.ids, "<u4").tobytes()
