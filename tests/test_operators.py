@@ -99,3 +99,12 @@ def test_event_time_assignment_and_clock_windows(spark):
     assert row["t1"] == dt.datetime(2024, 3, 4) and row["t2"].microsecond == 123000
     w = processing_time_windows(df, 5, arrival="arr").first()
     assert (w["window_start"], w["window_end"]) == (at(0), at(5))
+
+
+def test_null_keys_are_keys_like_others(spark):
+    rows = [(i, [None, "a"][i % 2], None, at(i * 40)) for i in range(8)]
+    df = spark.createDataFrame(rows, "seq long, k string, j string, ts timestamp")
+    total = running_aggs(df, [("n", "sum", F.lit(1))], ["k", "j"], [F.col("seq")], time_bucket("ts"))
+    assert sorted((r["seq"], r["n"]) for r in total.collect()) == [(i, i // 2 + 1) for i in range(8)]
+    near = neighbor(df, ["k", "j"], ["seq"], time_bucket("ts"), ["seq"])
+    assert sorted((r["seq"], r["prev_seq"]) for r in near.collect()) == [(i, i - 2 if i > 1 else None) for i in range(8)]

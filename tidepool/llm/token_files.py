@@ -74,7 +74,7 @@ class TextEncoder:
 
     WIDE_SPACE = re.compile("[\\s\u180e] ")  # U+180E counts as white space in some libraries
     STRETCH = re.compile(r"(?<=[\w.,;:!?)]) ")
-    REMEMBERED = 1 << 20
+    REMEMBERED = 3 << 18
     _built: dict[int, TextEncoder] = {}
 
     def __init__(self, vocabulary: bytes):
@@ -106,7 +106,7 @@ class TextEncoder:
         new = list(set(chain.from_iterable(parts)).difference(self._known))
         for part, found in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False), strict=True):
-            self._known[part] = np.array(found.ids, "<u4").tobytes()
+            self._known[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         return [b"".join(map(self._known.__getitem__, text)) for text in parts]
 
 

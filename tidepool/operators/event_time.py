@@ -34,9 +34,9 @@ def assign_event_time(df: DataFrame, name: str = "ts", seconds: str | None = Non
     return df.withColumn(name, F.current_timestamp())
 
 
-# Spark treats a time equal to the watermark as late, so the ascending policy keeps one
-# microsecond of slack: rows carrying the newest time seen so far are still on time.
-ASCENDING_SLACK_US = 1
+# Spark treats a time equal to the watermark as late and keeps delays in whole milliseconds, so the
+# ascending policy has one of slack: rows carrying the newest time seen so far are still on time.
+ASCENDING_SLACK_US = 1000
 
 
 def with_policy(stream: DataFrame, ts: str = "ts", policy: str = "bounded",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.timecols import to_micros
 
 _BUCKET = "_bkt"
+_KEY = "_key"
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -40,6 +41,12 @@ def range_bucket(df: DataFrame, col: str, buckets: int = 1 << 14) -> Column:
     return F.expr(f"({col} - ({lo})) div {width}")
 
 
+def _keyed(df: DataFrame, partition_by: Sequence[str], bucket: Column) -> DataFrame:
+    """Add the key as one struct, which equals another with a null in the same place, and the bucket."""
+    key = F.struct(*partition_by) if partition_by else F.lit(0)
+    return df.withColumns({_KEY: key, _BUCKET: bucket})
+
+
 def _combine(how: str, local: Column, carry: Column) -> Column:
     if how == "sum":
         return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
@@ -54,29 +61,28 @@ def running_aggs(df: DataFrame, specs: Sequence[tuple[str, str, Column]],
     """Add one column per ``(out, how, value)``: the ``sum``/``max``/``min`` of ``value`` over
     the rows of the same key up to this one (``exclusive`` leaves the row itself out).
 
-    ``bucket`` must not decrease along ``order_by`` within a key.
+    ``bucket`` must not decrease along ``order_by`` within a key.  A null is a key like others.
     """
-    keys = list(partition_by)
-    d = df.withColumn(_BUCKET, bucket)
+    d = _keyed(df, partition_by, bucket)
     for i, (_, _, value) in enumerate(specs):
         d = d.withColumn(f"_val{i}", value)
     end = -1 if exclusive else Window.currentRow
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order_by) \
+    local_w = Window.partitionBy(_KEY, _BUCKET).orderBy(*order_by) \
                     .rowsBetween(Window.unboundedPreceding, end)
-    carry_w = Window.partitionBy(*keys).orderBy(_BUCKET) \
+    carry_w = Window.partitionBy(_KEY).orderBy(_BUCKET) \
                     .rowsBetween(Window.unboundedPreceding, -1)
     local = d
     for i, (_, how, _) in enumerate(specs):
         local = local.withColumn(f"_local{i}", _AGGS[how](f"_val{i}").over(local_w))
-    totals = d.groupBy(*keys, _BUCKET).agg(
+    totals = d.groupBy(_KEY, _BUCKET).agg(
         *[_AGGS[how](f"_val{i}").alias(f"_tot{i}") for i, (_, how, _) in enumerate(specs)])
-    carry = totals.select(*keys, _BUCKET, *[
+    carry = totals.select(_KEY, _BUCKET, *[
         _AGGS[how](f"_tot{i}").over(carry_w).alias(f"_carry{i}")
         for i, (_, how, _) in enumerate(specs)])
-    joined = local.join(carry, on=[*keys, _BUCKET], how="inner")
+    joined = local.join(carry, on=[_KEY, _BUCKET], how="inner")
     for i, (out, how, _) in enumerate(specs):
         joined = joined.withColumn(out, _combine(how, F.col(f"_local{i}"), F.col(f"_carry{i}")))
-    drop = [_BUCKET] + [f"_{k}{i}" for i in range(len(specs))
+    drop = [_KEY, _BUCKET] + [f"_{k}{i}" for i in range(len(specs))
                         for k in ("val", "local", "carry")]
     return joined.drop(*drop)
 
@@ -97,25 +103,24 @@ def neighbor(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]
     ``order_by`` names ascending columns that break all ties; ``bucket`` must not decrease
     along them.
     """
-    keys = list(partition_by)
     previous = direction == "previous"
     prefix = prefix if prefix is not None else ("prev_" if previous else "next_")
-    d = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c) for c in order_by])
+    d = _keyed(df, partition_by, bucket)
+    w = Window.partitionBy(_KEY, _BUCKET).orderBy(*[F.col(c) for c in order_by])
     payload = F.struct(*[F.col(c).alias(f"_p_{c}") for c in fields])
     step = F.lag(payload, 1) if previous else F.lead(payload, 1)
     local = d.withColumn("_near", step.over(w))
     edge = F.struct(*[F.col(c).alias(f"_o_{i}") for i, c in enumerate(order_by)], payload.alias("p"))
     edge_agg = F.max(edge) if previous else F.min(edge)
-    carry_w = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carry_w = Window.partitionBy(_KEY).orderBy(_BUCKET)
     carry_step = F.lag("_edge", 1) if previous else F.lead("_edge", 1)
-    carry = d.groupBy(*keys, _BUCKET).agg(edge_agg.alias("_edge")) \
-             .select(*keys, _BUCKET, carry_step.over(carry_w)["p"].alias("_carry"))
-    joined = local.join(carry, on=[*keys, _BUCKET], how="inner")
+    carry = d.groupBy(_KEY, _BUCKET).agg(edge_agg.alias("_edge")) \
+             .select(_KEY, _BUCKET, carry_step.over(carry_w)["p"].alias("_carry"))
+    joined = local.join(carry, on=[_KEY, _BUCKET], how="inner")
     near = F.coalesce(F.col("_near"), F.col("_carry"))
     for c in fields:
         joined = joined.withColumn(f"{prefix}{c}", near[f"_p_{c}"])
-    return joined.drop(_BUCKET, "_near", "_carry")
+    return joined.drop(_KEY, _BUCKET, "_near", "_carry")
 
 
 def position(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],

@@ -16,12 +16,13 @@ COMPACT_EVERY = 100
 
 
 def reconcile_interval_stream(orders: DataFrame, receipts: DataFrame,
-                              delay: str = "0 seconds",
+                              delay: str = "1 millisecond",
                               window_s: int = RECEIPT_WINDOW_S) -> DataFrame:
     """Pays and receipts of one transaction at most ``window_s`` apart, as they match.
 
     Both sides carry a watermark, and the time range lets Spark drop a row from the join
-    state once no partner within the range can still arrive.
+    state once no partner within the range can still arrive.  The watermark stays a millisecond
+    behind the newest time, since Spark takes a row with exactly its time for late.
     """
     pays = orders.filter(F.col("tx_id") != "").select(
         "tx_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts")) \
