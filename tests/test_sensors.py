@@ -21,6 +21,8 @@ CASES = [
     (S.late_row_labels, S.LATE_ROW_LABELS_SQL),
     (S.window_counts_with_lateness, S.WINDOW_COUNTS_WITH_LATENESS_SQL),
     (S.window_updates_with_lateness, S.WINDOW_UPDATES_WITH_LATENESS_SQL),
+    (S.sensor_regular_series, S.SENSOR_REGULAR_SERIES_SQL),
+    (S.sensor_peaks, S.SENSOR_PEAKS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (T.uv_early_firing, T.UV_EARLY_FIRING_SQL),
     (T.dedupe_user_behavior, T.DEDUPE_USER_BEHAVIOR_SQL),
     (T.user_activity_sessions, T.USER_ACTIVITY_SESSIONS_SQL),
+    (T.visitor_retention, T.VISITOR_RETENTION_SQL),
 ]
 
 

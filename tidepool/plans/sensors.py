@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.timecols import plus_seconds
+from tidepool.functions.timecols import SECOND_US, plus_seconds
 from tidepool.operators.count_windows import sliding_count_groups, tumbling_count_groups
 from tidepool.operators.lateness import label_lateness, lateness_outputs
 from tidepool.operators.routing import split_outputs, with_tags
 from tidepool.operators.sequence import (neighbor, position, range_bucket, running_aggs,
                                         time_bucket)
-from tidepool.operators.udf import MeanAggregate, mergeable_aggregate
+from tidepool.operators.udf import MeanAggregate, mergeable_aggregate, window_apply
 from tidepool.operators.windows import window_collect, with_tumbling_window
 from tidepool.plans.traffic import gap_sessions
 from tidepool.sinks.tables import write_table
@@ -170,6 +171,40 @@ def sensor_count_window_sliding(spark: SparkSession, data_dir: str, size: int =
         .filter(F.col("_last") == F.col("p")).drop("_last")
 
 
+def sensor_regular_series(spark: SparkSession, data_dir: str, step_s: int = 5,
+                          outage_s: int = 60) -> DataFrame:
+    """Levels on a regular grid: measured ones, and between readings at most ``outage_s`` apart
+    the straight line from one to the next."""
+    rows = with_level(readings(spark, data_dir)).groupBy("sensor_id", "ts") \
+        .agg(F.max_by("level", "seq").alias("level"))
+    pairs = neighbor(rows, ["sensor_id"], ["ts"], time_bucket("ts"), ["ts", "level"], "next")
+    start, end, step = F.unix_micros("ts"), F.unix_micros("next_ts"), step_s * SECOND_US
+    joined = F.coalesce(end - start <= outage_s * SECOND_US, F.lit(False))
+    # Grid times from this reading on, up to but not at the next one.
+    first, last = F.ceil(start / step) * step, F.when(joined, F.floor((end - 1) / step) * step).otherwise(start)
+    grid = F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<bigint>"))
+    points = pairs.withColumns({"start": start, "end": end, "at": F.explode(grid)})
+    line = F.col("level") + (F.col("next_level") - F.col("level")) * (F.col("at") - F.col("start")) \
+        / (F.col("end") - F.col("start"))
+    measured = F.col("at") == F.col("start")
+    return points.select("sensor_id", F.timestamp_micros("at").alias("ts"),
+                         F.when(measured, F.col("level")).otherwise(line).alias("level"),
+                         measured.alias("measured"))
+
+
+def sensor_peaks(spark: SparkSession, data_dir: str, size_s: int = 60) -> DataFrame:
+    """Readings above both of their neighbours in each sensor's minute, found by a user's function
+    over the whole window."""
+    def peaks(window: pd.DataFrame) -> pd.DataFrame:
+        window = window.sort_values(["ts", "seq"])
+        level = window["level"]
+        found = window[(level > level.shift(1)) & (level > level.shift(-1))]
+        return found[["sensor_id", "window_end", "seq", "ts", "level"]]
+    rows = with_level(readings(spark, data_dir)).select("sensor_id", "seq", "ts", "level")
+    return window_apply(rows, ["sensor_id"], "ts", size_s, peaks,
+                        "sensor_id string, window_end timestamp, seq long, ts timestamp, level double")
+
+
 def arrival_time_window_counts(spark: SparkSession, data_dir: str, size_s: int = 5) -> DataFrame:
     """Readings per sensor in tumbling windows of arrival (gateway) time."""
     return with_tumbling_window(readings(spark, data_dir), "arrived_at", size_s) \
@@ -389,3 +424,22 @@ f AS (SELECT sensor_id, window_end, 1 AS firing, NULL AS late_seq, n AS cnt FROM
             FROM l WHERE label = 'late_accepted') LEFT JOIN t USING (sensor_id, window_end))
 SELECT sensor_id, window_end - INTERVAL 5 SECOND AS window_start, window_end, firing, late_seq, cnt FROM f
 """
+
+SENSOR_REGULAR_SERIES_SQL = """
+WITH one AS (SELECT sensor_id, epoch_us(ts) AS a, arg_max(level, seq) AS p FROM sensor_readings
+             WHERE level IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT *, lead(a) OVER w AS b, lead(p) OVER w AS q FROM one WINDOW w AS (PARTITION BY sensor_id ORDER BY a)),
+grid AS (SELECT *, unnest(range((a + 4999999) // 5000000 * 5000000,
+                                CASE WHEN b - a <= 60000000 THEN b ELSE a + 1 END, 5000000)) AS t FROM pairs)
+SELECT sensor_id, make_timestamp(t) AS ts, CASE WHEN t = a THEN p ELSE p + (q - p) * (t - a) / (b - a) END AS level,
+       t = a AS measured
+FROM grid
+"""
+
+SENSOR_PEAKS_SQL = """
+SELECT sensor_id, make_timestamp((minute + 1) * 60000000) AS window_end, seq, ts, level
+FROM (SELECT *, lag(level) OVER w AS before, lead(level) OVER w AS after
+      FROM (SELECT *, epoch_us(ts) // 60000000 AS minute FROM sensor_readings WHERE level IS NOT NULL)
+      WINDOW w AS (PARTITION BY sensor_id, minute ORDER BY ts, seq))
+WHERE level > before AND level > after
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import visitor_hash
-from tidepool.functions.timecols import plus_seconds, slot_end
+from tidepool.functions.timecols import plus_seconds, slot_end, utc_day
 from tidepool.operators.ranking import top_n
 from tidepool.operators.sequence import neighbor, range_bucket, running_agg, time_bucket
 from tidepool.operators.windows import sliding_counts
@@ -120,6 +120,17 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02
         .agg(F.approx_count_distinct("user_id", rsd).alias("uv"))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a day are active on each later day."""
+    active = behavior(spark, data_dir).select("user_id", utc_day("ts").alias("day")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    counts = active.join(cohorts, "user_id") \
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no")) \
+        .agg(F.count(F.lit(1)).alias("active"))
+    sizes = counts.filter("day_no = 0").select("cohort_day", F.col("active").alias("cohort_size"))
+    return counts.join(sizes, "cohort_day").select("cohort_day", "day_no", "cohort_size", "active")
+
+
 def new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each user in each UTC hour."""
     return with_hour_end(behavior(spark, data_dir)).groupBy("window_end", "user_id").agg(
@@ -301,3 +312,11 @@ SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS sessio
        count(DISTINCT item_id) AS items
 FROM s GROUP BY user_id, sid
 """
+
+VISITOR_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM user_behavior),
+cohorts AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM days)
+SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_no,
+       first(count(*)) OVER (PARTITION BY cohort_day ORDER BY day) AS cohort_size, count(*) AS active
+FROM cohorts GROUP BY cohort_day, day
+"""
