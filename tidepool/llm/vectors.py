@@ -5,6 +5,9 @@ sorts by it: similar vectors agree on a long prefix and come to lie close togeth
 vector is compared exactly with its next neighbours in the order; passes with other projections
 catch the pairs that one order tears apart.  Equal vectors are collapsed first, so a group of
 copies never fills the windows.
+
+The windows only have to join a group; a dense one has far more links than they can hold.  So
+links are counted afterwards, among all members of each group, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from tidepool.llm.tables import cut, partitions
 from tidepool.session import ship_package
 
 KEY_BITS = 62
+BLOCK_VECTORS = 4096
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -54,19 +58,27 @@ def _projected(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
                  f"vec long, embedding {vectors.schema['embedding'].dataType.simpleString()}")
 
 
-def _near(passes: np.ndarray, labels: np.ndarray, lengths: np.ndarray, unit: np.ndarray,
-          ids: np.ndarray, window: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Verified pairs among rows at most ``window`` apart."""
-    left, right = [], []
+def _joined(passes: np.ndarray, labels: np.ndarray, lengths: np.ndarray, unit: np.ndarray,
+            ids: np.ndarray, window: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (vector, first vector of its group) that join what verified pairs among rows at most
+    ``window`` apart join: one link per row at most."""
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for step in range(1, min(window, len(ids) - 1) + 1):
         same = (passes[step:] == passes[:-step]) & (labels[step:] == labels[:-step]) \
             & (lengths[step:] == lengths[:-step])
         at = np.flatnonzero(same)
         at = at[np.einsum("ij,ij->i", unit[at], unit[at + step]) >= cosine]
-        left.append(ids[at])
-        right.append(ids[at + step])
-    empty = np.empty(0, np.int64)
-    return np.concatenate([*left, empty]), np.concatenate([*right, empty])
+        left.append(at)
+        right.append(at + step)
+    left, right = np.concatenate(left), np.concatenate(right)
+    first, before = np.arange(len(ids)), None
+    while not np.array_equal(first, before):
+        before, least = first.copy(), np.minimum(first[left], first[right])
+        np.minimum.at(first, left, least)
+        np.minimum.at(first, right, least)
+        first = first[first]
+    linked = np.flatnonzero(first != np.arange(len(ids)))
+    return ids[linked], ids[first[linked]]
 
 
 def _padded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +92,8 @@ def _padded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def near_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of similar vectors found in any pass."""
+    """Distinct pairs (a, b), a < b, that join the groups of similar vectors found in any pass.
+    Their number grows with that of the vectors, however many of a group are similar."""
     spark = vectors.sparkSession
     label = vectors.schema["label"].dataType.simpleString()
     kind = vectors.schema["embedding"].dataType.simpleString()
@@ -97,7 +110,7 @@ def near_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed
             rows = pa.Table.from_batches([batch] if carry is None else [carry, batch]).combine_chunks()
             table = rows.to_batches()[0]
             unit, lengths = _padded(table["embedding"])
-            a, b = _near(*(table[c].to_numpy() for c in ("pass", "label")), lengths, unit,
+            a, b = _joined(*(table[c].to_numpy() for c in ("pass", "label")), lengths, unit,
                          table["vec"].to_numpy(), window, cosine)
             yield _found(a, b)
             if first:
@@ -131,7 +144,7 @@ def near_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed
     def across(table: pa.Table) -> pa.Table:
         rows = table.sort_by([("side", "ascending"), ("at", "ascending")]).combine_chunks().to_batches()[0]
         unit, lengths = _padded(rows["embedding"])
-        a, b = _near(rows["pass"].to_numpy(), rows["label"].to_numpy(), lengths, unit,
+        a, b = _joined(rows["pass"].to_numpy(), rows["label"].to_numpy(), lengths, unit,
                      rows["a"].to_numpy(), window, cosine)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -139,13 +152,60 @@ def near_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed
     return found.filter("border is null").select("a", "b").union(borders).filter("a <> b").distinct()
 
 
+def _count_links(cosine: float):
+    def count(table: pa.Table) -> pa.Table:
+        """Links between the two blocks of each group here, for the vectors of both."""
+        table = table.sort_by([(c, "ascending") for c in ("root", "one", "other")]).combine_chunks()
+        keys = np.stack([table[c].to_numpy() for c in ("root", "one", "other")])
+        starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        own, copies, vec = (table[c].to_numpy() for c in ("block", "copies", "vec"))
+        found = np.zeros(len(table), np.int64)
+        for start, end in zip(starts, np.r_[starts[1:], len(table)], strict=True):
+            rows = np.arange(start, end)
+            unit = _matrix(table["embedding"].slice(start, end - start).combine_chunks())
+            left, right = (np.flatnonzero(own[rows] == keys[side, start]) for side in (1, 2))
+            for at in range(0, len(left), 512):
+                some = left[at:at + 512]
+                linked = unit[some] @ unit[right].T >= cosine
+                if keys[1, start] == keys[2, start]:
+                    linked[np.arange(len(some)), np.arange(at, at + len(some))] = False
+                else:
+                    found[rows[right]] += copies[rows[some]] @ linked
+                found[rows[some]] += linked @ copies[rows[right]]
+        return pa.table({"vec": vec, "others": found})
+    return count
+
+
+def linked_vectors(members: DataFrame, cosine: float) -> DataFrame:
+    """How many vectors each one is linked with: vec, others.
+
+    ``members`` (root, vec, copies, embedding) holds the vectors of each group.  Every pair of a
+    group is compared: a large group is cut into blocks, and each pair of blocks is a piece of
+    work of its own, from which only counts return.
+    """
+    spark = members.sparkSession
+    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("vec"), F.col("blocks")).cast("int")
+    rows = members.join(sizes, "root").withColumn("block", block)
+    rows = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+               .withColumns({"one": F.least("block", "partner"), "other": F.greatest("block", "partner")})
+    # Small groups share pieces of work.
+    small = max(partitions(spark), members.count() // BLOCK_VECTORS)
+    piece = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(small))) \
+             .otherwise(F.xxhash64("root", "one", "other"))
+    return (rows.withColumn("piece", piece).drop("blocks", "partner").groupBy("piece")
+            .applyInArrow(_count_links(cosine), "vec long, others long")
+            .groupBy("vec").agg(F.sum("others").alias("others")))
+
+
 def dedupe_vectors(embeddings: DataFrame, cosine: float = 0.98, passes: int = 12, window: int = 160,
                    seed: int = 11) -> DataFrame:
     """Link vectors of one label with a cosine of at least ``cosine`` and keep one per group.
 
     Returns vec_id, n_links, component_id (smallest vec_id reachable over links) and kept.  A
     vector links with nothing if its label is null or the vector is null, empty, zero or holds
-    a null or non-finite component.  Rows that repeat a vec_id count as further copies.
+    a null or non-finite component.  Rows that repeat a vec_id count as further copies;
+    an empty table gives an empty result.
     """
     ship_package(embeddings.sparkSession)
     v = F.col("embedding")
@@ -158,13 +218,12 @@ def dedupe_vectors(embeddings: DataFrame, cosine: float = 0.98, passes: int = 12
     vectors = cut(rows.filter("sound and vec_id is not null").groupBy("label", "embedding").agg(
         F.min("vec_id").cast("long").alias("vec"), F.count(F.lit(1)).alias("copies")))
     links = cut(near_links(vectors, cosine, passes, window, seed))
-    both = links.union(links.select("b", "a"))
-    copies = vectors.select(F.col("vec").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others"))
-    groups = (vectors.join(others, F.col("vec") == F.col("a"), "left")
-              .join(components(links), F.col("vec") == F.col("node"), "left")
-              .select("label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n"),
-                      F.coalesce("root", "vec").alias("root")))
+    members = cut(vectors.join(components(links), F.col("vec") == F.col("node")).drop("node"))
+    others = linked_vectors(members.select("root", "vec", "copies", "embedding"), cosine)
+    found = members.select("vec", "root").join(others, "vec")
+    groups = vectors.join(found, "vec", "left").select(
+        "label", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n"),
+        F.coalesce("root", "vec").alias("root"))
     joined = rows.filter("sound and vec_id is not null").join(groups, ["label", "embedding"]) \
                  .select("vec_id", F.col("n").alias("n_links"), F.col("root").alias("component_id"))
     alone = rows.filter("not sound or vec_id is null").select(
