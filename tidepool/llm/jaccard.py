@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
 from tidepool.llm.shingles import shingle_sets, slices
-from tidepool.llm.tables import cut
+from tidepool.llm.tables import cut, other_columns_aside
 from tidepool.session import ship_package
 
 BLOCK_DOCS = 512
@@ -190,10 +190,12 @@ def _verified(docs: DataFrame, placed: DataFrame, n: int, threshold: Fraction) -
     return blocks.groupBy("cluster", "i", "j").applyInArrow(verify, "digest long, root long")
 
 
+@other_columns_aside
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of similar ones.
 
-    Returns the columns of ``docs``.  Rows that repeat the doc_id of a kept document stay.
+    Returns the columns of ``docs``.  Rows that repeat the doc_id of a kept document stay, and so do
+    documents without words; an empty table gives an empty result.
     """
     kept = similar_documents(docs, n, percent).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
         .select(F.col("doc_id").alias("_kept")).distinct()

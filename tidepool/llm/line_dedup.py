@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import cut
+from tidepool.llm.tables import cut, other_columns_aside
 from tidepool.session import ship_package
 
 # Scripts without spaces: two characters of Chinese or Japanese, or four of the others, are a word.
@@ -130,6 +130,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
 
 
+@other_columns_aside
 def dedupe_lines(docs: DataFrame, min_words: int = 5, drop_emptied: bool = True) -> DataFrame:
     """Delete from every document the blocks of lines that an earlier one (by doc_id) has.
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import cut
+from tidepool.llm.tables import cut, other_columns_aside
 from tidepool.session import ship_package
 
-MAX_PATTERNS = 100_000
+BROADCAST_PATTERNS = 100_000
 _HASH_BINS = 4096
 
 
@@ -109,18 +109,23 @@ def route(patterns: Sequence[tuple[Sequence[int], float]], quotas: Sequence[floa
     return given.tolist()
 
 
+def _per_pattern(table: DataFrame, patterns: int) -> DataFrame:
+    """A table with one row per pattern, to be joined: broadcast as long as there are few."""
+    return F.broadcast(table) if patterns <= BROADCAST_PATTERNS else table
+
+
 @dataclass(frozen=True)
 class Mix:
     """The mix of one corpus: per pattern, how often all its documents are taken, and up to
     which hash value (and which single document besides) they are taken once more."""
 
     cuts: DataFrame
+    patterns: int
     seed: int
 
     def repeats(self, docs: DataFrame, pattern: str, out: str = "repeats") -> DataFrame:
-        """Add ``out``, the times each document is taken.  ``cuts`` has one row per
-        pattern, ``MAX_PATTERNS`` at most, so it is broadcast."""
-        c = F.broadcast(self.cuts.withColumnRenamed("pattern", "_pattern"))
+        """Add ``out``, the times each document is taken."""
+        c = _per_pattern(self.cuts.withColumnRenamed("pattern", "_pattern"), self.patterns)
         more = (priority(self.seed) <= F.col("_cut")) | F.coalesce(F.col("doc_id") == F.col("_extra"), F.lit(False))
         return (docs.join(c, F.col(pattern).eqNullSafe(F.col("_pattern")), "left")
                 .withColumn(out, F.coalesce(F.col("_all"), F.lit(0))
@@ -145,7 +150,7 @@ def select_documents(sized: DataFrame, words: Mapping[str | None, tuple[float, f
     spark = sized.sparkSession
     plan = [(p, int(w // size) if size else 0, float(w - w // size * size) if size else 0.0)
             for p, (size, w) in words.items()]
-    quota = F.broadcast(spark.createDataFrame(plan, "_pattern string, _all int, _rest double"))
+    quota = _per_pattern(spark.createDataFrame(plan, "_pattern string, _all int, _rest double"), len(plan))
     bin_ = F.shiftrightunsigned(F.col("u"), 52).cast("int").bitwiseXOR(F.lit(_HASH_BINS // 2))
     rows = (sized.withColumn("u", priority(seed)).withColumn("bin", bin_)
             .join(quota, F.col("pattern").eqNullSafe(F.col("_pattern"))))
@@ -169,31 +174,28 @@ def select_documents(sized: DataFrame, words: Mapping[str | None, tuple[float, f
         "_pattern", "_all", F.coalesce("_in", F.col("_first") - 1).alias("_cut"),
         (F.col("_rest") - F.coalesce("_sum", "_before", F.lit(0))).alias("_left"))
     cuts = cut(cuts)
-    c = F.broadcast(cuts.withColumnsRenamed({"_pattern": "_p", "_all": "_a"}))
+    c = _per_pattern(cuts.withColumnsRenamed({"_pattern": "_p", "_all": "_a"}), len(plan))
     open_ = rows.join(c, F.col("_pattern").eqNullSafe(F.col("_p"))).filter("u > _cut and size > 0 and doc_id is not null")
     off = F.abs(F.col("size") - F.col("_left"))
     extra = open_.groupBy("_pattern").agg(F.min(F.struct(off.alias("off"), "doc_id", "_left")).alias("x")) \
                  .select(F.col("_pattern").alias("_p"),
                          F.when(F.col("x.off") < F.col("x._left"), F.col("x.doc_id")).alias("_extra"))
     return Mix(cut(cuts.join(extra, F.col("_pattern").eqNullSafe(F.col("_p")), "left")
-                   .select(F.col("_pattern").alias("pattern"), "_all", "_cut", "_extra")), seed)
+                   .select(F.col("_pattern").alias("pattern"), "_all", "_cut", "_extra")), len(plan), seed)
 
 
 def mix_sources(sized: DataFrame, quotas: Mapping[str, float], epochs: int = 2, seed: int = 17,
-                separator: str = "\x1f") -> Mix:
+                separator: str | None = None) -> Mix:
     """Mix documents so that each source gives its quota of words.
 
-    ``sized`` has doc_id, size and pattern: the names of the document's sources joined by
-    ``separator`` (null is a source of its own, named by the key None).  Corpora with more than
-    ``MAX_PATTERNS`` patterns are refused, since their aggregate is solved on the driver.
+    ``sized`` has doc_id, size and pattern: the name of the document's source, or with a
+    ``separator`` those of several (null is a source of its own, named by the key None).  The
+    driver solves the flow over one row per pattern.
     """
-    rows = sized.groupBy("pattern").agg(F.sum("size").alias("n")).orderBy("pattern") \
-                .limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} membership patterns")
+    rows = sized.groupBy("pattern").agg(F.sum("size").alias("n")).orderBy("pattern").collect()
     names = list(quotas)
     position = {name: i for i, name in enumerate(names)}
-    members = [[position[s] for s in ([None] if r["pattern"] is None
+    members = [[position[s] for s in ([r["pattern"]] if r["pattern"] is None or not separator
                                       else r["pattern"].split(separator)) if s in position]
                for r in rows]
     given = route([(m, float(r["n"])) for m, r in zip(members, rows, strict=True)],
@@ -224,17 +226,22 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     sized = cut(with_word_count(docs).select("doc_id", F.col("source").alias("pattern"), "size"))
     targets = source_targets(sized)
     mix = mix_sources(sized, {s: t for s, (_, t) in targets.items()})
-    known = F.broadcast(sized.sparkSession.createDataFrame(
+    known = _per_pattern(sized.sparkSession.createDataFrame(
         [(s, n, float(t)) for s, (n, t) in targets.items()],
-        "_source string, source_size long, target double"))
+        "_source string, source_size long, target double"), len(targets))
     return (mix.repeats(sized, "pattern")
             .join(known, F.col("pattern").eqNullSafe(F.col("_source")))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.col("repeats")).alias("taken")))
 
 
+@other_columns_aside
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the standard mix, each as often as it is taken; columns of ``docs``."""
+    """The documents of the standard mix, each as often as it is taken; columns of ``docs``.
+
+    A null text has no words, so its document may be taken or not; a null source is a source of
+    its own.  An empty table gives an empty result.
+    """
     sized = cut(with_word_count(docs, "_size").select("doc_id", F.col("source").alias("pattern"),
                                                       F.col("_size").alias("size")))
     mix = mix_sources(sized, {s: t for s, (_, t) in source_targets(sized).items()})

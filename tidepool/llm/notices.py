@@ -10,6 +10,7 @@ and line breaks inside a notice do not matter.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -50,10 +51,12 @@ class Notice:
         bounds = [len(text) * i // (edits + 1) for i in range(edits + 2)]
         seeds = tuple((a, text[a:b].encode())
                       for a, b in zip(bounds, bounds[1:], strict=False))
-        # Numbers tell versions apart, so edits stay within the words around them.
-        fuzzy = "".join(part if part.isdigit() else f"(?:{regex.escape(part)}){{e<={edits}:[a-z ]}}"
-                        for part in re.split(r"(\d+)", text) if part)
-        return cls(text, label, edits, seeds, regex.compile(rf"(?<![^ ])(?:{fuzzy})(?![^ ])"))
+        # The license's own name and version stay exact: another name is another license.
+        own = set(label.split("-"))
+        parts = "".join(f"\0{w}\0" if w in own else w for w in re.split("( )", text)).split("\0")
+        fuzzy = "".join(rf"(?<![^ ]){part}(?![^ ])" if part in own
+                        else f"(?:{regex.escape(part)}){{e<={edits}}}" for part in parts if part)
+        return cls(text, label, edits, seeds, regex.compile(rf"(?e)(?<![^ ])(?:{fuzzy})(?![^ ])"))
 
 
 def _exact(notice: Notice, text: bytes) -> list[tuple[int, int, int]]:
@@ -86,15 +89,21 @@ def _fuzzy(notice: Notice, text: bytes) -> list[tuple[int, int, int]]:
         # A span may start or end inside a word: widen it to whole words.
         start, end = text.rfind(b" ", 0, start + 1), text.find(b" ", end)
         start, end = max(start, 0), len(text) if end < 0 else end + 1
-        part = text[start:end].decode()
+        part, at = text[start:end].decode(), 0
         for m in notice.pattern.finditer(part):
             if (edits := sum(m.fuzzy_counts)) <= notice.edits and m[0].strip():
-                lead = len(m[0]) - len(m[0].lstrip(" "))
-                a = start + len(part[:m.start() + lead].encode())
-                found.append((a, a + len(m[0].strip(" ").encode()), edits))
+                first = m.start() + len(m[0]) - len(m[0].lstrip(" "))
+                start, at = start + len(part[at:first].encode()), first
+                found.append((start, start + len(m[0].strip(" ").encode()), edits))
     return found
 
 
+def _beside(inexact: list[tuple[int, int, int]], exact: list[tuple[int, int, int]]) -> list:
+    """The inexact places that no exact one overlaps; both lists are in order."""
+    starts = [start for start, _, _ in exact]
+    return [f for f in inexact if not (i := bisect_left(starts, f[1])) or exact[i - 1][1] <= f[0]]
+
+
 def scan_text(text: str | None, notices: list[Notice]) -> tuple[int, list[dict]]:
     """Word count of a text and its matches: label, first and last word (from 0), edits."""
     words = (text or "").encode().translate(_WORD_BYTES).split()
@@ -104,8 +113,7 @@ def scan_text(text: str | None, notices: list[Notice]) -> tuple[int, list[dict]]
         if not any(seed in flat for _, seed in notice.seeds):
             continue
         exact = _exact(notice, flat)
-        places = exact if not notice.edits else exact + [
-            f for f in _fuzzy(notice, flat) if not any(f[0] < e[1] and e[0] < f[1] for e in exact)]
+        places = exact + _beside(_fuzzy(notice, flat), exact) if notice.edits else exact
         at = word = 0
         for start, end, edits in sorted(places):
             word, at = word + flat.count(b" ", at, start), start
@@ -119,7 +127,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = LICENSE_NOTICES,
     """Scan every whole text for the notices (words to label).
 
     A notice may carry one edit per ``chars_per_edit`` characters; shorter ones must match
-    exactly.  Returns doc_id, n_words and ``matches``, one entry per place with its label, first
+    exactly, and so must the words that its label repeats.  Returns doc_id, n_words and ``matches``, one entry per place with its label, first
     and last word and edits.  A null text counts as empty and has no matches.
     """
     ship_package(docs.sparkSession)
@@ -144,7 +152,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
 
     Exact places give n_base, first_word, last_word (null without one) and base_labels;
     ``labels`` adds those found with typing errors.  ``score`` is 1 for an exact notice, less
-    0.1 per edit of the best inexact one, and 0 without any.
+    0.1 per edit of the best inexact one, and 0 without any.  An empty table gives an empty result.
     """
     found = find_notices(docs)
     exact = F.filter("matches", lambda m: m["edits"] == 0)
