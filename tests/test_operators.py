@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tidepool.operators.event_time import assign_event_time, processing_time_windows
+from tidepool.operators.joins import interval_join
 from tidepool.operators.routing import select_tag, split_outputs, with_tags
 from tidepool.operators.sequence import neighbor, running_aggs, time_bucket
 from tidepool.operators.udf import (MeanAggregate, map_with_task_setup, mergeable_aggregate,
@@ -108,3 +109,13 @@ def test_null_keys_are_keys_like_others(spark):
     assert sorted((r["seq"], r["n"]) for r in total.collect()) == [(i, i // 2 + 1) for i in range(8)]
     near = neighbor(df, ["k", "j"], ["seq"], time_bucket("ts"), ["seq"])
     assert sorted((r["seq"], r["prev_seq"]) for r in near.collect()) == [(i, i - 2 if i > 1 else None) for i in range(8)]
+
+
+def test_interval_join_finds_each_pair_once(spark):
+    left = [(i, "hot" if i % 3 else None, at(i * 7 % 100 - 30)) for i in range(60)]
+    right = [(i, "hot", at(i * 11 % 90 - 40)) for i in range(60)]
+    frames = [spark.createDataFrame(rows, f"{s} long, {s}_key string, {s}_ts timestamp") for s, rows in (("l", left), ("r", right))]
+    for lower, upper in ((-10, 10), (0, 0), (3, 40)):
+        got = interval_join(*frames, F.col("l_key") == F.col("r_key"), "l_ts", "r_ts", lower, upper).collect()
+        want = [(i, j) for i, k, t in left for j, _, u in right if k and lower <= (u - t).total_seconds() <= upper]
+        assert sorted((r["l"], r["r"]) for r in got) == sorted(want)

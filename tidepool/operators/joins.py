@@ -13,10 +13,11 @@ def interval_join(left: DataFrame, right: DataFrame, on: Column, left_ts: str, r
     """Inner join with ``left_ts + lower <= right_ts <= left_ts + upper`` (both inclusive),
     many-to-many.
 
-    The equality in ``on`` drives a hash-partitioned sort-merge join; the time range is a
-    condition on each co-partitioned pair, so no key is ever joined against every row of the
-    other side.  On streams with watermarks on both sides, the same range lets Spark drop
-    join state once a row can no longer match.
+    Rows meet on the equality in ``on`` and on a time slot as long as the range, so a key that
+    repeats very often is spread over its slots and only rows close in time are compared.  A left
+    row looks into the two slots that its range touches; a right row lies in one, so no pair
+    comes twice.  On streams with watermarks on both sides, the range lets Spark drop join state
+    once a row can no longer match.
     """
     lo = F.lit(int(lower_s * SECOND_US))
     hi = F.lit(int(upper_s * SECOND_US))
@@ -25,4 +26,9 @@ def interval_join(left: DataFrame, right: DataFrame, on: Column, left_ts: str, r
         cond = on & (F.col(right_ts) >= F.col(left_ts) + F.expr(f"INTERVAL {lower_s} SECONDS")) \
                   & (F.col(right_ts) <= F.col(left_ts) + F.expr(f"INTERVAL {upper_s} SECONDS"))
         return left.join(right, cond, "inner")
-    return left.join(right, on & (gap >= lo) & (gap <= hi), "inner")
+    width = max(int((upper_s - lower_s) * SECOND_US), SECOND_US)
+    first = F.floor((F.unix_micros(F.col(left_ts)) + lo) / width)
+    slots = left.withColumn("_slot", F.explode(F.array(first, first + 1)))
+    placed = right.withColumn("_right_slot", F.floor(F.unix_micros(F.col(right_ts)) / width))
+    near = (F.col("_slot") == F.col("_right_slot")) & (gap >= lo) & (gap <= hi)
+    return slots.join(placed, on & near, "inner").drop("_slot", "_right_slot")

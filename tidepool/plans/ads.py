@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.timecols import utc_day
+from tidepool.operators.ranking import top_n
 from tidepool.operators.routing import split_outputs
 from tidepool.operators.sequence import position, range_bucket, running_agg, time_bucket
 from tidepool.operators.windows import sliding_counts
@@ -82,8 +83,12 @@ def ad_blacklist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unblocked_counts(df: DataFrame, region: str, size_s: int = 3600,
                      slide_s: int = 5) -> DataFrame:
-    """Unblocked clicks per (region, ad) in sliding windows; the blacklist runs first."""
-    passing = number_clicks(df).filter(~F.col("blocked")).filter(F.col(region).isNotNull())
+    """Unblocked clicks per (region, ad) in sliding windows; the blacklist runs first.
+
+    Only the clicks before the limit are needed, so those beyond it go before the shuffle.
+    """
+    passing = top_n(df.withColumn("_day", utc_day("ts")), [*CITY_AD, "_day"], [F.col("ts"), F.col("seq")],
+                    BLOCK_LIMIT - 1).filter(F.col(region).isNotNull())
     return sliding_counts(passing, "ts", size_s, slide_s, [region, "ad_id"])
 
 
