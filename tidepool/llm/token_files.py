@@ -74,7 +74,7 @@ class TextEncoder:
 
     WIDE_SPACE = re.compile("[\\s\u180e] ")  # U+180E counts as white space in some libraries
     STRETCH = re.compile(r"(?<=[\w.,;:!?)]) ")
-    REMEMBERED = 3 << 18
+    REMEMBERED = 1 << 18
     _built: dict[int, TextEncoder] = {}
 
     def __init__(self, vocabulary: bytes):
