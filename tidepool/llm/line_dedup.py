@@ -3,7 +3,8 @@
 A run is the shortest stretch of consecutive lines with enough words, once from every line on and
 once up to every line.  Every block that two documents share is made up of such runs, so joining
 them by hash finds all of it: blocks of short lines, moved blocks and repeated ones, whatever the
-number of documents that hold them.  Lines travel as hashes; texts move once, to be rewritten.
+number of documents that hold them.  Lines travel as 128-bit hashes, long enough that no two different
+ones meet by chance in any corpus; texts move once, to be rewritten.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.shingles import slices
 from tidepool.llm.tables import cut, other_columns_aside
 from tidepool.session import ship_package
 
 # Scripts without spaces: two characters of Chinese or Japanese, or four of the others, are a word.
-_DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-_LOOSE = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
-WORD = rf"[{_DENSE}]{{1,2}}|[{_LOOSE}]{{1,4}}|[^\s\x{{85}}\x{{A0}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}{_DENSE}{_LOOSE}]+"
-_BASE = 0x9E3779B97F4A7C15
+_DENSE = r"\p{Han}\p{Hiragana}\p{Katakana}"
+_LOOSE = r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_UNSPACED = regex.compile(f"[{_DENSE}{_LOOSE}]")
+_WORD = regex.compile(rf"[{_DENSE}]{{1,2}}|[{_LOOSE}]{{1,4}}|[^\s{_DENSE}{_LOOSE}]+")
+# One odd base for each half of a 128-bit hash.
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+SLICE_BYTES = 1 << 22
 
 
 def _longest_rising(values: list[int]) -> list[int]:
@@ -78,12 +85,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def hashed_lines(text: str) -> tuple[bytes, list[int]]:
+    """The 128-bit hashes of a text's lines, one after the other, and the words of each line."""
+    lines = text.split("\n")
+    if text.isascii() or not _UNSPACED.search(text):
+        words = [len(line.split()) for line in lines]
+    else:
+        words = [sum(1 for _ in _WORD.finditer(line)) for line in lines]
+    return b"".join(map(xxhash.xxh3_128_digest, lines)), words
+
+
 def line_runs(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray,
               min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end (exclusive) and hash of all shortest runs with ``min_words`` words.
 
-    ``ends`` bounds the documents, from 0 on.  Runs start at lines with words and stay within
-    one document.
+    ``hashes`` has two 64-bit halves for each line, and so have the runs.  ``ends`` bounds the
+    documents, from 0 on.  Runs start at lines with words and stay within one document.
     """
     before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     at = np.arange(len(words))
@@ -95,38 +112,42 @@ def line_runs(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray,
     runs = np.unique(np.concatenate([np.stack([at[ahead], to[ahead]], 1),
                                      np.stack([since[back], at[back] + 1], 1)]), axis=0)
     start, end = runs[:, 0], runs[:, 1]
-    sums = np.concatenate([np.zeros(1, np.uint64),
-                           np.cumsum(hashes.view(np.uint64) * _powers(_BASE, len(at)), dtype=np.uint64)])
-    return start, end, ((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(at) + 1)[start]).view(np.int64)
+    found = np.empty((len(runs), 2), np.uint64)
+    for half, base in enumerate(_BASES):
+        sums = np.concatenate([np.zeros(1, np.uint64),
+                               np.cumsum(hashes[:, half] * _powers(base, len(at)), dtype=np.uint64)])
+        found[:, half] = (sums[end] - sums[start]) * _powers(pow(base, -1, 1 << 64), len(at) + 1)[start]
+    return start, end, found.view(np.int64)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """The lines to delete: (doc, removed), with ``doc`` a struct of doc_id and text hash and
     ``removed`` ranges of line positions from 0, ends exclusive.  Documents without any are absent."""
     ship_package(docs.sparkSession)
-    rows = cut(docs.filter("text is not null").select(
-        F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"),
-        F.transform(F.split("text", "\n", -1), lambda x: F.struct(
-            F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("w"))).alias("lines")))
+    rows = docs.filter("text is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"), F.col("text").cast("string").alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = batch["lines"].flatten()
-            ends = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
-            start, end, run = line_runs(lines.field("h").to_numpy(), lines.field("w").to_numpy(), ends, min_words)
-            doc = np.searchsorted(ends, start, "right") - 1
-            for i in range(0, len(run), 1 << 16):
-                some = slice(i, i + (1 << 16))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(pa.array(doc[some])), pa.array(run[some]),
-                     pa.array((start - ends[doc])[some].astype(np.int32)),
-                     pa.array((end - ends[doc])[some].astype(np.int32))],
-                    names=["doc", "run", "start", "end"])
-
-    runs = rows.mapInArrow(find, f"doc {rows.schema['doc'].dataType.simpleString()}, run long, start int, end int")
-    shared = cut(runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                 .filter("first <> last").select("run", "first"))
-    return (runs.join(shared, "run").filter("doc <> first")
+            for a, b in slices(batch["text"], SLICE_BYTES):
+                hashes, words = zip(*[hashed_lines(t.as_py()) for t in batch["text"][a:b]], strict=True)
+                ends = np.cumsum([0, *map(len, words)])
+                start, end, run = line_runs(np.frombuffer(b"".join(hashes), np.uint64).reshape(-1, 2),
+                                            np.concatenate(words), ends, min_words)
+                doc = np.searchsorted(ends, start, "right") - 1
+                for i in range(0, len(run), 1 << 16):
+                    some = slice(i, i + (1 << 16))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["doc"].take(pa.array(a + doc[some])), pa.array(run[some, 0]), pa.array(run[some, 1]),
+                         pa.array((start - ends[doc])[some].astype(np.int32)),
+                         pa.array((end - ends[doc])[some].astype(np.int32))],
+                        names=["doc", "run", "rest", "start", "end"])
+
+    runs = cut(rows.mapInArrow(find, f"doc {rows.schema['doc'].dataType.simpleString()}, "
+                                     "run long, rest long, start int, end int"))
+    shared = (runs.groupBy("run", "rest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .filter("first <> last").drop("last"))
+    return (runs.join(shared, ["run", "rest"]).filter("doc <> first")
             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
 
 
