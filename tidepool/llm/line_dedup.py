@@ -145,8 +145,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     runs = cut(rows.mapInArrow(find, f"doc {rows.schema['doc'].dataType.simpleString()}, "
                                      "run long, rest long, start int, end int"))
-    shared = (runs.groupBy("run", "rest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .filter("first <> last").drop("last"))
+    # Written first, so that the join below is one that Spark can split at very frequent runs.
+    shared = cut(runs.groupBy("run", "rest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                 .filter("first <> last").drop("last"))
     return (runs.join(shared, ["run", "rest"]).filter("doc <> first")
             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
 
