@@ -1,10 +1,11 @@
 """Keyed processes that serve many keys in one call, driven without Spark.  All rows are made up."""
 
+import random
 from types import SimpleNamespace
 
 import pandas as pd
 
-from tidepool.streaming.keyed import PaymentTimeouts
+from tidepool.streaming.keyed import AdjacentFails, PaymentTimeouts
 
 S = 1_000_000
 
@@ -58,3 +59,17 @@ def test_payment_status_of_many_orders_in_one_call():
     assert sorted(bucket.out) == [("1", "paid", 0, 900 * S), ("2", "missing_create", None, 5 * S),
                                   ("3", "paid", 0, 400 * S), ("4", "paid_late", 0, 901 * S),
                                   ("5", "unpaid", 400 * S, None)]
+
+
+def test_failed_logins_of_many_users_in_one_call():
+    rng = random.Random(5)
+    rows = [(str(rng.randrange(6)), i * S // 4 + rng.randrange(S), i, rng.random() < 0.8) for i in range(400)]
+    bucket = Bucket(AdjacentFails(2.0))
+    for at in range(0, 400, 50):
+        some = rows[at:at + 50]
+        bucket.call(["key", "ts_us", "seq", "fail"], some, (at + 50) * S // 4 - 1 if at < 350 else 10 ** 12)
+    want = []
+    for user in {r[0] for r in rows}:
+        own = sorted(r[1:] for r in rows if r[0] == user)
+        want += [(user, a[1], a[0], b[1], b[0]) for a, b in zip(own, own[1:]) if a[2] and b[2] and b[0] - a[0] < 2 * S]
+    assert sorted(bucket.out) == sorted(want) and want
