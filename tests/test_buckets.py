@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 
+from tidepool.streaming.deadlines import OrderDeadlines
 from tidepool.streaming.keyed import AdjacentFails, PaymentTimeouts
 
 S = 1_000_000
@@ -73,3 +74,14 @@ def test_failed_logins_of_many_users_in_one_call():
         own = sorted(r[1:] for r in rows if r[0] == user)
         want += [(user, a[1], a[0], b[1], b[0]) for a, b in zip(own, own[1:]) if a[2] and b[2] and b[0] - a[0] < 2 * S]
     assert sorted(bucket.out) == sorted(want) and want
+
+
+def test_order_deadlines_of_many_orders_in_one_call():
+    bucket = Bucket(OrderDeadlines(900))
+    columns = ["key", "event_type", "ts_us", "seq"]
+    bucket.call(columns, [("1", "create", 10 * S, 1), ("2", "create", 10 * S, 2), ("2", "pay", 20 * S, 3),
+                          ("3", "pay", 500 * S, 4), ("4", "create", 10 * S, 5)], 100 * S)
+    assert bucket.out == [("2", 10 * S, 20 * S)]
+    bucket.call(columns, [("2", "create", 150 * S, 6), ("3", "create", 200 * S, 7), ("4", "pay", 910 * S, 8)], 2000 * S)
+    assert sorted(bucket.out) == [("1", 10 * S, None), ("2", 10 * S, 20 * S), ("3", 200 * S, 500 * S),
+                                  ("4", 10 * S, None)]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tidepool.functions.timecols import plus_seconds, seconds_between
 from tidepool.session import pickle_by_value, ship_package
+from tidepool.streaming.buckets import BucketProcess, SettledKeys, as_key, events, process_buckets, table
 from tidepool.streaming.sinks import per_batch, write_batch
 
 US = 1_000_000
@@ -29,7 +30,7 @@ def _due_ms(us: int) -> int:
     return -(-us // 1000)
 
 
-class OrderDeadlines(StatefulProcessor):
+class OrderDeadlines(BucketProcess):
     """Decides each order once: paid, or not paid within the limit of its first creation.
 
     Rows come in any order until the watermark passes them, so an order is decided when it
@@ -37,59 +38,61 @@ class OrderDeadlines(StatefulProcessor):
     payments that may still turn out to follow it; afterwards only that it is decided.
     """
 
+    schema = "key string, create_us long, pay_us long"
+
     def __init__(self, within_s: float):
         self.within_us = int(within_s * US)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.order = handle.getValueState("order", "start_us long, start_seq long, decided boolean")
-        self.pays = handle.getListState("pays", "ts_us long, seq long")
+        super().init(handle)
+        self.settled = SettledKeys(handle)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        events = [event for batch in rows for event in
-                  zip(batch["event_type"], _micros(batch["ts"]), batch["seq"].tolist(), strict=True)]
-        return self._decide(key, events, timerValues.getCurrentWatermarkInMs() * 1000)
+        waiting = self.waiting()
+        arrived = events(rows, ["key", "event_type", "ts_us", "seq"])
+        decided = self.settled.among({event[0] for event in arrived} - waiting.keys())
+        for order, kind, ts_us, seq in arrived:
+            if order not in decided and kind in ("create", "pay"):
+                creates, pays = waiting.setdefault(order, [[], []])
+                (creates if kind == "create" else pays).append((ts_us, seq))
+        return self._decide(waiting, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._decide(key, [], timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def _decide(self, key, events: list[tuple], watermark_us: int) -> Iterator[pd.DataFrame]:
-        start_us, start_seq, decided = self.order.get() if self.order.exists() else (None, None, False)
-        if decided:
-            return
-        creates = [(ts, seq) for kind, ts, seq in events if kind == "create"]
-        start = min(creates + ([(start_us, start_seq)] if start_us is not None else []), default=None)
-        pays = sorted({tuple(p) for p in self.pays.get()} | {(ts, seq) for kind, ts, seq in events if kind == "pay"})
-        paid = next((p for p in pays if start and p > start), None)
-        if start:
-            deadline = start[0] + self.within_us
-            due = min(paid[0], deadline) if paid else deadline
-            if watermark_us >= due:
-                self.order.update((*start, True))
-                self.pays.clear()
-                in_time = paid[0] if paid and paid[0] < deadline else None
-                yield pd.DataFrame({"order_id": [int(key[0])], "create_ts": _times([start[0]]),
-                                    "pay_ts": _times([in_time])})
-                return
-            self.order.update((*start, False))
-            self.handle.registerTimer(_due_ms(due))
-        # A creation that is yet to come lies after the watermark, and its payment after that.
-        needed = [p for p in pays if p == paid or p[0] > watermark_us]
-        self.pays.clear()
-        if needed:
-            self.pays.put(needed)
-
-    def close(self) -> None:
-        pass
+        return self._decide(self.waiting(), timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def _decide(self, waiting: dict[str, list], watermark_us: int) -> Iterator[pd.DataFrame]:
+        out, left, wake_us = [], {}, []
+        for order, (creates, pays) in waiting.items():
+            start = min(map(tuple, creates), default=None)
+            pays = sorted(set(map(tuple, pays)))
+            paid = next((p for p in pays if start and p > start), None)
+            if start:
+                deadline = start[0] + self.within_us
+                due = min(paid[0], deadline) if paid else deadline
+                if watermark_us >= due:
+                    out.append((order, start[0], paid[0] if paid and paid[0] < deadline else None))
+                    self.settled.add(order)
+                    continue
+                wake_us.append(due)
+            # A creation that is yet to come lies after the watermark, and its payment after that.
+            needed = [p for p in pays if p == paid or p[0] > watermark_us]
+            if start or needed:
+                left[order] = [[start] if start else [], needed]
+        self.keep(left)
+        if wake_us:
+            self.handle.registerTimer(_due_ms(min(wake_us)))
+        if out:
+            yield table(out, self.schema)
 
 
 def decided_orders_stream(orders: DataFrame, delay: str = "5 seconds", within_s: float = PAY_WITHIN_S) -> DataFrame:
     """Every created order once it is decided: order_id, create_ts and pay_ts, null where no payment
     came less than ``within_s`` after the creation."""
-    ship_package(orders.sparkSession)
-    pickle_by_value(__name__)
-    return orders.withWatermark("ts", delay).groupBy("order_id").transformWithStateInPandas(
-        OrderDeadlines(within_s), "order_id long, create_ts timestamp, pay_ts timestamp", "Append", "EventTime")
+    rows = orders.withWatermark("ts", delay).select(
+        "ts", as_key("order_id"), F.unix_micros("ts").alias("ts_us"), "seq", "event_type")
+    return process_buckets(rows, OrderDeadlines(within_s), OrderDeadlines.schema).select(
+        F.col("key").try_cast("long").alias("order_id"), F.timestamp_micros("create_us").alias("create_ts"),
+        F.timestamp_micros("pay_us").alias("pay_ts"))
 
 
 def start_order_timeouts(orders: DataFrame, output: str, checkpoint: str, delay: str = "5 seconds",
