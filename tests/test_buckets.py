@@ -7,6 +7,7 @@ import pandas as pd
 
 from tidepool.streaming.deadlines import OrderDeadlines
 from tidepool.streaming.keyed import AdjacentFails, PaymentTimeouts
+from tidepool.streaming.payments import PairQueues
 
 S = 1_000_000
 
@@ -85,3 +86,13 @@ def test_order_deadlines_of_many_orders_in_one_call():
     bucket.call(columns, [("2", "create", 150 * S, 6), ("3", "create", 200 * S, 7), ("4", "pay", 910 * S, 8)], 2000 * S)
     assert sorted(bucket.out) == [("1", 10 * S, None), ("2", 10 * S, 20 * S), ("3", 200 * S, 500 * S),
                                   ("4", 10 * S, None)]
+
+
+def test_pays_meet_receipts_of_many_transactions_in_one_call():
+    bucket = Bucket(PairQueues())
+    columns = ["key", "ts_us", "seq", "is_receipt"]
+    bucket.call(columns, [("a", 2, 1, False), ("a", 1, 2, False), ("b", 1, 3, True), ("c", 1, 4, True),
+                          ("c", 1, 5, False)], 0)
+    bucket.call(columns, [("a", 3, 6, True), ("b", 3, 7, False), ("a", 4, 8, True), ("a", 5, 9, True)], 0)
+    assert sorted(bucket.out) == [("a", 1, 8), ("a", 2, 6), ("b", 7, 3), ("c", 5, 4)]
+    assert dict(bucket.processor.queues) == {("a",): ([], [9])}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tidepool.plans.orders import RECEIPT_WINDOW_S, order_times, with_payment_status
-from tidepool.session import pickle_by_value, ship_package
 from tidepool.sources.tables import read_if_written
+from tidepool.streaming.buckets import events, process_buckets, table
 from tidepool.streaming.sinks import append_table, batch_folder, per_batch, write_batch
 
 COMPACT_EVERY = 100
@@ -91,34 +90,34 @@ def read_status_table(spark: SparkSession, table: str) -> DataFrame:
 
 class PairQueues(StatefulProcessor):
     """Two inputs sharing keyed state: pays and receipts of one transaction wait in their
-    own queue (list state); each arrival pairs with the oldest waiting row of the other
-    side, and both leave the state.  Within a micro-batch rows are taken in (ts, seq)
-    order."""
+    own queue; each arrival pairs with the oldest waiting row of the other side, and both leave
+    the state.  Within a micro-batch rows are taken in (ts, seq) order.
+
+    So the n-th pay meets the n-th receipt, and only one side can be waiting afterwards.
+    """
+
+    schema = "tx_id string, pay_seq long, receipt_seq long"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.queues = {side: handle.getListState(f"waiting_{side}", "seq long, ts_us long")
-                       for side in ("pay", "receipt")}
+        self.queues = handle.getMapState("waiting", "tx_id string", "pays array<long>, receipts array<long>")
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.assign(ts_us=(pd.to_datetime(batch["ts"], utc=True).astype("int64")
-                                    // 1000).astype("int64")).sort_values(["ts_us", "seq"])
-        waiting = {side: list(q.get()) for side, q in self.queues.items()}
+        arrived: dict[str, tuple[list, list]] = {}
+        for _, seq, tx_id, is_receipt in sorted(events(rows, ["ts_us", "seq", "key", "is_receipt"])):
+            arrived.setdefault(tx_id, ([], []))[is_receipt].append(seq)
         pairs = []
-        for side, seq, ts_us in batch[["side", "seq", "ts_us"]].itertuples(index=False):
-            other = "receipt" if side == "pay" else "pay"
-            if waiting[other]:
-                partner = waiting[other].pop(0)
-                pay, receipt = ((seq, ts_us), partner) if side == "pay" else (partner, (seq, ts_us))
-                pairs.append((key[0], int(pay[0]), int(receipt[0])))
-            else:
-                waiting[side].append((int(seq), int(ts_us)))
-        for side, q in self.queues.items():
-            q.clear()
-            if waiting[side]:
-                q.put(waiting[side])
+        for tx_id, (pays, receipts) in arrived.items():
+            held = self.queues.getValue((tx_id,))
+            if held:
+                pays, receipts = [*held[0], *pays], [*held[1], *receipts]
+            n = min(len(pays), len(receipts))
+            pairs += [(tx_id, *pair) for pair in zip(pays, receipts)]
+            if len(pays) > n or len(receipts) > n:
+                self.queues.updateValue((tx_id,), (pays[n:], receipts[n:]))
+            elif held:
+                self.queues.removeKey((tx_id,))
         if pairs:
-            yield pd.DataFrame(pairs, columns=["tx_id", "pay_seq", "receipt_seq"])
+            yield table(pairs, self.schema)
 
     def close(self) -> None:
         pass
@@ -126,13 +125,11 @@ class PairQueues(StatefulProcessor):
 
 def match_unbounded_stream(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Pays and receipts of one transaction matched with no time limit, each row once."""
-    ship_package(orders.sparkSession)
-    pickle_by_value(__name__)
-    pays = orders.filter(F.col("tx_id") != "").select(
-        F.lit("pay").alias("side"), "tx_id", "seq", "ts")
-    rcpts = receipts.select(F.lit("receipt").alias("side"), "tx_id", "seq", "ts")
-    return pays.unionByName(rcpts).groupBy("tx_id").transformWithStateInPandas(
-        PairQueues(), "tx_id string, pay_seq long, receipt_seq long", "Append", "None")
+    sides = [side.select(F.col("tx_id").alias("key"), "seq", F.unix_micros("ts").alias("ts_us"),
+                         F.lit(is_receipt).alias("is_receipt"))
+             for side, is_receipt in ((orders.filter(F.col("tx_id") != ""), False),
+                                      (receipts.filter("tx_id is not null"), True))]
+    return process_buckets(sides[0].unionByName(sides[1]), PairQueues(), PairQueues.schema, "None")
 
 
 def start_match_unbounded_stream(orders: DataFrame, receipts: DataFrame, output: str,
