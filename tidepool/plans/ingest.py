@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.ranking import top_n
-from tidepool.operators.windows import sliding_counts
+from tidepool.operators.windows import top_sliding_counts
 from tidepool.session import new_run_dir
 from tidepool.sources.access_log import access_log_outputs
 from tidepool.sources.landing import load_landed, load_log, parse_landed, quarantine_all
@@ -73,8 +72,7 @@ def hot_urls(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int
              n: int = 3) -> DataFrame:
     """Top 3 URLs per 10 min window sliding by 5 s, from raw log lines; ties by URL."""
     requests = access_log_outputs(read_table(spark, data_dir, "access_log_lines"))["main"]
-    counts = sliding_counts(requests, "ts", size_s, slide_s, ["url"])
-    return top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n) \
+    return top_sliding_counts(requests, "ts", size_s, slide_s, "url", n) \
         .select("window_end", "rnk", "url", "cnt")
 
 
