@@ -3,11 +3,12 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import sliding_counts, top_sliding_counts
-from tidepool.plans import ingest
+from tidepool.plans import ingest, words
 
 
 def total(df, metric, operator=""):
@@ -28,6 +29,20 @@ def total(df, metric, operator=""):
     return found
 
 
+def test_running_word_counts_move_texts_and_not_their_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(words, "RANGE_BYTES", 20_000, raising=False)
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300)),
+                                        lambda i: F.concat(F.lit("w"), F.pmod(i * i + F.col("id"), F.lit(20)))))
+    spark.range(200).select((F.col("id") * F.col("id")).alias("doc_id"), text.alias("text")) \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    got = words.word_count_running(spark, str(tmp_path))
+    assert total(got, "shuffleRecordsWritten") < 200 * 300 / 2
+    in_order = F.row_number().over(Window.partitionBy("word").orderBy("doc_id", "pos"))
+    assert got.count() == 200 * 300
+    assert got.filter("running_cnt < 1").isEmpty()
+    assert got.withColumn("n", in_order).filter("n <> running_cnt").isEmpty()
+
+
 def test_rare_urls_are_dropped_before_their_windows_are_written_out(spark, tmp_path):
     start = datetime(2024, 3, 4, 10)
     lines = [(start + timedelta(seconds=20 * i), f"/top/{k}") for i in range(360) for k in range(3)]
