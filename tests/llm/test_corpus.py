@@ -7,12 +7,14 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tidepool.llm import language_model, mixing, passages, vectors
+from tidepool.llm import jaccard, language_model, mixing, passages, vectors
 from tidepool.llm.components import components
 from tidepool.llm.content_sort import dedupe_exact
 from tidepool.llm.jaccard import drop_similar, similar_documents
@@ -141,6 +143,56 @@ def test_similar_documents(docs, n, percent):
         i: (len(s), root[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_have_a_signature_in_common(percent):
+    rng, shared_by_unlike = np.random.default_rng(5), 0
+    for size in [*range(1, 60), *range(60, 900, 7)]:
+        pool = rng.integers(0, 1 << 64, 2 * size, dtype=np.uint64)
+        union = size * 100 // percent
+        changed = rng.integers(0, union - size + 1)  # the rest of the union belongs to the other set
+        sets = [np.unique(pool[:size + changed]), np.unique(np.concatenate([pool[:size], pool[size + changed:union]])),
+                np.unique(np.concatenate([pool[:size // 10], pool[union:]]))]
+        a, b, c = (set(jaccard.signatures(s, Fraction(percent, 100)).tolist()) for s in sets)
+        assert a & b
+        shared_by_unlike += bool(size > 50 and a & c)
+    assert shared_by_unlike < 10
+
+
+def test_chance_hits_do_not_multiply_texts(spark, monkeypatch):
+    """Unlike texts chained by single common phrases, and near copies that fill several blocks."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 16)
+    compared, apply = [], GroupedData.applyInArrow
+
+    def counted(groups, *args):
+        compared.append(groups._df.count())
+        return apply(groups, *args)
+
+    rng = random.Random(6)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(40)) for i in range(301)]
+    texts = [" ".join([phrases[i], *(f"t{i}w{k}" for k in range(20)), phrases[i + 1]]) for i in range(300)]
+    base = [f"base{k}" for k in range(200)]
+    for i in range(200):
+        words = list(base)
+        words[rng.randrange(200)] = f"new{i}"
+        texts.append(" ".join(words))
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    got = by_id(similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all(got[i]["component_id"] == min(i, 300) for i in range(500))
+    assert sum(compared) <= 3 * len(texts)
+
+
+def test_links_between_filled_blocks_are_found(spark, monkeypatch):
+    """Each text differs from the next in a few words, so that only neighbours are similar."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 8)
+    words, texts = [f"w{k}" for k in range(300)], []
+    for i in range(90):
+        words[3 * i:3 * i + 3] = [f"n{i}", f"m{i}", f"o{i}"]
+        texts.append(" ".join(words))
+    texts += [" ".join([*words[:299], f"end{i}"]) for i in range(40)]
+    got = by_id(similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 96))
+    assert {r["component_id"] for r in got.values()} == {0}
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))
