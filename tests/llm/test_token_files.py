@@ -105,6 +105,34 @@ def test_forgotten_stretches_change_nothing(monkeypatch):
     assert encoder.encode(texts) == first
 
 
+def test_pieces_of_any_text_give_its_ids():
+    exact = Tokenizer.from_file(vocabulary())
+    with open(vocabulary(), "rb") as file:
+        encoder = TextEncoder(file.read())
+    bits = [" ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\xa0", "\u180e", "\u2003", "\u2028", "\u3000", "a", "word",
+            "à", "É", "×", "Привет", "今天", "。", "…", "e\u0301", "'s", "'", "n't", ".", "...", "###", "<|endoftext|>", "|>", "12", "😀"]
+    texts = [a + b + c for a in bits for b in bits for c in bits]
+    want = exact.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(found.ids, "<u4").tobytes() for found in want]
+
+
+def test_new_words_skip_the_slow_splitting_of_whole_texts(monkeypatch):
+    with open(vocabulary(), "rb") as file:
+        encoder = TextEncoder(file.read())
+    split = []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            split.extend(pieces)
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    tokenizer = encoder._tokenizer
+    monkeypatch.setattr(encoder, "_tokenizer", Watched())
+    text = "Made up words, été.\nAnd a mark: 7"
+    assert encoder.encode([text]) == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()]
+    assert sorted(split) == ["\n", " 7", " été.", ",", ":"]
+
+
 def test_empty_table(spark):
     path = new_run_dir(spark, "token-files-test")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path)
