@@ -101,6 +101,23 @@ def test_silence_is_noticed_by_the_clock_alone(spark):
     assert [tuple(r) for r in found] == [("s1", now, now + dt.timedelta(seconds=2))]
 
 
+def test_silences_by_arrival_time_need_no_python(spark):
+    batches = [[("a", 0), ("b", 0), (None, 5), ("a", 10)], [("a", 10), ("a", 20.000001), (None, 30)], [("end", 10 ** 6)]]
+    plans = []
+
+    def start(rows, output, checkpoint):
+        alerts = deadlines.silence_alerts_stream(rows)
+        plans.append(alerts._jdf.queryExecution().analyzed().toString())
+        return append_table(alerts, output, checkpoint)
+
+    out = replayed(spark, SENSOR_READINGS, [[(i, sensor, T0, None, at(s)) for i, (sensor, s) in enumerate(rows)]
+                                            for rows in batches], start)
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert got == {(sensor, at(s), at(s + 10)) for sensor, s in
+                   [("a", 10), ("a", 20.000001), ("b", 0), (None, 5), (None, 30)]}
+    assert not any("InPySpark" in plan or "InPandas" in plan for plan in plans)
+
+
 def test_count_windows_carry_over_restarts(spark):
     levels = {"a": [5.0, 1.0, None, 9.0, 2.0, 2.0, 7.0], "b": [3.0, 4.0, 1.0]}
     rows = sorted((i * 3 + (s == "b"), s, T0, level, T0) for s, own in levels.items() for i, level in enumerate(own))

sensor_silence_alert_stream: find silences with session windows

Symptom: The stream of silence alerts spent most of its CPU time in Python, though it only compares arrival times.
Evidence: Over 0.01 GB of tables it took 1,834 CPU seconds a GB: 732 in the JVM, 1,033 in Python workers and 50 in garbage collection.
Fix: When arrival times are the clock, a silence is now the end of a built-in session window. Python timers remain for alerts by the machine's clock. A checkpoint written by the old version cannot be continued.
Effect: at 1 GB of input CPU 1355 -> 840 s, shuffle 0.03 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 35 -> 42 MB; at 6 GB of input CPU 1745 -> 1045 s, shuffle 0.17 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 36 -> 101 MB; with hot keys, at 1 GB of input CPU 1027 -> 882 s, shuffle 0.03 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 35 -> 42 MB.

@@ -113,14 +113,13 @@ def start_order_timeouts(orders: DataFrame, output: str, checkpoint: str, delay:
 
 
 class Silences(StatefulProcessor):
-    """Reports a key from which nothing arrived within the limit after its latest row.
+    """Reports a key from which nothing arrived within the limit after its latest row, by Spark's own clock.
 
-    The deadline is a timer, so it needs no further row of the key.  The clock is either Spark's
-    own or the arrival times of all rows, which makes a replay repeatable.
+    The deadline is a timer, so it needs no further row of any key.
     """
 
-    def __init__(self, limit_s: float, wall_clock: bool):
-        self.limit_us, self.wall_clock = int(limit_s * US), wall_clock
+    def __init__(self, limit_s: float):
+        self.limit_us = int(limit_s * US)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -141,8 +140,7 @@ class Silences(StatefulProcessor):
         return self._alerts(key, [a for a, b in zip(arrivals, arrivals[1:]) if b - a > self.limit_us])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now_ms = timerValues.getCurrentProcessingTimeInMs() if self.wall_clock \
-            else timerValues.getCurrentWatermarkInMs()
+        now_ms = timerValues.getCurrentProcessingTimeInMs()
         if not self.latest.exists() or self.latest.get()[0] + self.limit_us >= now_ms * 1000:
             return iter([])  # a later row has set a later deadline
         latest = self.latest.get()[0]
@@ -157,13 +155,18 @@ def silence_alerts_stream(readings: DataFrame, limit_s: float = 10, wall_clock:
     """One row per silence of a sensor: sensor_id, last_arrived_at and alert_at, ``limit_s`` later.
 
     With ``wall_clock`` alerts come as soon as the machine's clock reaches them, even if no sensor
-    sends any more; else the newest ``arrived_at`` of all sensors is the clock.
+    sends any more; else the newest ``arrived_at`` of all sensors is the clock, which makes a replay
+    repeatable.  By that clock a silence is the end of a session window, so no row visits Python.
     """
-    ship_package(readings.sparkSession)
-    pickle_by_value(__name__)
     rows = readings.select("sensor_id", "arrived_at")
-    if not wall_clock:  # rows at exactly the newest time are still to come
-        rows = rows.withWatermark("arrived_at", "1 millisecond")
-    return rows.groupBy("sensor_id").transformWithStateInPandas(
-        Silences(limit_s, wall_clock), "sensor_id string, last_arrived_at timestamp, alert_at timestamp",
-        "Append", "ProcessingTime" if wall_clock else "EventTime")
+    if wall_clock:
+        ship_package(readings.sparkSession)
+        pickle_by_value(__name__)
+        return rows.groupBy("sensor_id").transformWithStateInPandas(
+            Silences(limit_s), "sensor_id string, last_arrived_at timestamp, alert_at timestamp", "Append", "ProcessingTime")
+    # Rows at exactly the newest time are still to come.  One that arrives exactly at a session's end
+    # still belongs to it, so the limit itself is in time.
+    session = F.session_window("arrived_at", f"{int(limit_s * US)} microseconds").alias("session")
+    return rows.withWatermark("arrived_at", "1 millisecond").groupBy("sensor_id", session).count().select(
+        "sensor_id", plus_seconds("session.end", -limit_s).alias("last_arrived_at"),
+        F.col("session.end").alias("alert_at"))
