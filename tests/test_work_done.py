@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import sliding_counts, top_sliding_counts
-from tidepool.plans import ingest, words
+from tidepool.plans import ingest, traffic, words
 
 
 def total(df, metric, operator=""):
@@ -43,6 +43,29 @@ def test_running_word_counts_move_texts_and_not_their_words(spark, tmp_path, mon
     assert got.withColumn("n", in_order).filter("n <> running_cnt").isEmpty()
 
 
+def test_sessions_put_slots_in_order_and_not_rows(spark, tmp_path):
+    def pick(n, salt):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n))
+
+    seconds = pick(40, 1) * 4000 + pick(23, 2) * 100  # pauses of 1800 s and a little more
+    rows = spark.range(0, 20_000, 1, 1).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 50 > 0, pick(7, 3)).alias("user_id"), pick(5, 4).alias("item_id"),
+        F.lit(1).cast("long").alias("category_id"), F.when(F.col("id") % 3 > 0, "pv").alias("behavior"),
+        F.when(F.col("id") % 97 > 0, F.timestamp_seconds(seconds - 50_000)).alias("ts"))
+    rows.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    got = traffic.user_activity_sessions(spark, str(tmp_path))
+    assert total(got, "shuffleRecordsWritten") < 20_000 * 1.5
+    own = Window.partitionBy("user_id").orderBy("ts", "seq")
+    before = F.unix_micros(F.lag("ts").over(own))
+    want = rows.filter("ts is not null") \
+        .withColumn("start", F.when(before.isNull() | (F.unix_micros("ts") - before > 1_800_000_000), F.col("ts"))) \
+        .withColumn("session_start", F.max("start").over(own)).groupBy("user_id", "session_start").agg(
+            F.timestamp_micros(F.unix_micros(F.max("ts")) + 1_800_000_000), F.count("*"),
+            F.count_if(F.col("behavior") == "pv"), F.count_distinct("item_id"))
+    found = sorted(str(tuple(r)) for r in got.collect())
+    assert found == sorted(str(tuple(r)) for r in want.collect()) and len(found) > 8
+
+
 def test_rare_urls_are_dropped_before_their_windows_are_written_out(spark, tmp_path):
     start = datetime(2024, 3, 4, 10)
     lines = [(start + timedelta(seconds=20 * i), f"/top/{k}") for i in range(360) for k in range(3)]

@@ -122,7 +122,7 @@ def sensor_level_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_sessions(spark: SparkSession, data_dir: str, gap_s: int = 2) -> DataFrame:
     """Sessions of each sensor's readings that end after a gap longer than ``gap_s``."""
-    rows = gap_sessions(readings(spark, data_dir), "sensor_id", gap_s, bucket_s=60)
+    rows = gap_sessions(readings(spark, data_dir), "sensor_id", gap_s)
     return rows.groupBy("sensor_id", "session_start").agg(
         plus_seconds(F.max("ts"), gap_s).alias("session_end"),
         F.count(F.lit(1)).alias("readings"), F.max("level").alias("max_level"))

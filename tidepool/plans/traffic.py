user_activity_sessions: put time slots in order instead of rows

Symptom: Splitting behaviour into sessions shuffled almost ten times the bytes it read.
Evidence: Over 0.05 GB of tables it wrote 492 MB of shuffle data and read 505 MB, since finding the previous row and the running session start moved every row three times. It took 699 CPU seconds a GB.
Fix: Rows in one slot of 30 minutes always share a session, so only each user's slots are put in order, and rows are joined with their slot. sensor_sessions finds its sessions the same way.
Effect: at 1 GB of input CPU 637 -> 467 s, shuffle 4.97 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 554 -> 587 MB; at 6 GB of input CPU 2740 -> 1534 s, shuffle 31.19 -> 15.71 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 2.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 520 -> 621 MB; with hot keys, at 1 GB of input CPU 702 -> 411 s, shuffle 4.87 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 554 -> 487 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import visitor_hash
-from tidepool.functions.timecols import plus_seconds, slot_end, utc_day
+from tidepool.functions.timecols import SECOND_US, plus_seconds, slot_end, to_micros, utc_day
 from tidepool.operators.ranking import top_n
 from tidepool.operators.sequence import neighbor, range_bucket, running_agg, time_bucket
 from tidepool.operators.windows import sliding_counts
@@ -177,14 +177,22 @@ def dedupe_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_behavior_from(behavior(spark, data_dir))
 
 
-def gap_sessions(df: DataFrame, key: str, gap_s: int, bucket_s: int = 600) -> DataFrame:
-    """Add ``session_start`` to every row: a key's rows in ``ts`` order (ties by ``seq``)
-    share a session until the next row comes more than ``gap_s`` seconds later."""
-    with_prev = neighbor(df, [key], ["ts", "seq"], time_bucket("ts", bucket_s), ["ts"])
-    starts = F.when(F.col("prev_ts").isNull() |
-                    (F.col("ts") > plus_seconds("prev_ts", gap_s)), F.col("ts"))
-    return running_agg(with_prev, starts, "max", [key], [F.col("ts"), F.col("seq")],
-                       time_bucket("ts", bucket_s), "session_start").drop("prev_ts")
+def gap_sessions(df: DataFrame, key: str, gap_s: int) -> DataFrame:
+    """Add ``session_start`` to every row: a key's rows in ``ts`` order share a session until the
+    next row comes more than ``gap_s`` seconds later.
+
+    Rows in one slot of ``gap_s`` and a microsecond always share a session.  So only the slots of a
+    key are put in order, whose number is bounded by time, and each row looks up its slot.
+    """
+    slot = to_micros("ts") - F.pmod(to_micros("ts"), F.lit(int(gap_s * SECOND_US) + 1))
+    slots = df.groupBy(key, slot.alias("slot")).agg(F.max("ts").alias("last_ts"), F.min("ts").alias("first_ts"))
+    bucket = time_bucket("first_ts", 1000 * (gap_s + 1))
+    with_prev = neighbor(slots, [key], ["slot"], bucket, ["last_ts"])
+    starts = F.when(F.col("prev_last_ts").isNull() |
+                    (F.col("first_ts") > plus_seconds("prev_last_ts", gap_s)), F.col("first_ts"))
+    found = running_agg(with_prev, starts, "max", [key], [F.col("slot")], bucket, "session_start") \
+        .select(F.col(key).alias("_owner"), F.col("slot").alias("_slot"), "session_start")
+    return df.join(found, F.col(key).eqNullSafe(F.col("_owner")) & (slot == F.col("_slot"))).drop("_owner", "_slot")
 
 
 def user_activity_sessions(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
